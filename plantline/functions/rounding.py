@@ -47,3 +47,10 @@ def safe_divide(num: Column, den: Column, zero: float | None = None) -> Column:
     if zero is None:
         return q
     return F.coalesce(q, F.lit(float(zero)))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in seconds (double) for timestamps with or without zone."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(1e6)
