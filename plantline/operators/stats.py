@@ -24,8 +24,8 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probabilities:
     value at position ``(n - 1) p`` of the group's sorted values.
     """
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    numbered = surrogate_keys(vals, groups + ["_v"], "_pos")
-    bounds = numbered.groupBy(*groups).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    numbered = surrogate_keys(vals, groups + ["_v"], "_rank")
+    bounds = numbered.groupBy(*groups).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
     targets = []
     for i, p in enumerate(probabilities):
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
@@ -41,9 +41,9 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probabilities:
     want = targets[0]
     for t in targets[1:]:
         want = want.unionByName(t)
-    at = numbered.select(F.col("_pos"), F.col("_v"))
-    lo = want.join(at.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo"), "_lo")
-    both = lo.join(at.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi"), "_hi")
+    at = numbered.select(F.col("_rank"), F.col("_v"))
+    lo = want.join(at.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo"), "_lo")
+    both = lo.join(at.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi"), "_hi")
     q = both.select(*groups, "_i", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_q"))
     pivoted = q.groupBy(*groups).pivot("_i", list(range(len(probabilities)))).agg(F.first("_q"))
     return pivoted.select(*groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probabilities))])
