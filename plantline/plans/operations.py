@@ -147,3 +147,75 @@ def supplier_decision_ahp(spark: SparkSession, root: str) -> DataFrame:
     return ranked.join(A.top_driver(contrib), ["decision_id", "alternative"], "left").select(
         "decision_id", "rank", "alternative", "score", "top_driver"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the jobs above return; the tests compare them.
+
+DOWNTIME_PARETO_SQL = """
+WITH events AS (
+    SELECT CASE WHEN factor IS NULL OR factor = '' THEN 'Uncategorized' ELSE factor END AS factor,
+           coalesce(downtime_minutes, 0.0) AS minutes
+    FROM downtime_events
+), totals AS (
+    SELECT factor, sum(minutes) AS total_minutes FROM events GROUP BY factor
+), ranked AS (
+    SELECT factor,
+           CAST(row_number() OVER (ORDER BY total_minutes DESC, factor) AS INTEGER) AS rank,
+           total_minutes,
+           sum(total_minutes) OVER (ORDER BY total_minutes DESC, factor ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_minutes,
+           sum(total_minutes) OVER () AS overall
+    FROM totals
+)
+SELECT factor, rank, total_minutes, cumulative_minutes,
+       CASE WHEN overall = 0 THEN NULL ELSE cumulative_minutes / overall END AS cumulative_share,
+       coalesce(overall <> 0 AND cumulative_minutes / overall <= 0.80, false) AS vital_few
+FROM ranked
+"""
+
+QUEUE_PER_RUN_SQL = """
+WITH per_stop AS (
+    SELECT run, stop, coalesce(avg(queue_length), 0.0) AS q
+    FROM (SELECT DISTINCT * FROM stop_samples) GROUP BY run, stop
+)
+SELECT run, CAST(count(*) AS BIGINT) AS stops, avg(q) AS avg_queue FROM per_stop GROUP BY run
+"""
+
+TIME_WEIGHTED_LOAD_SQL = """
+WITH per_run AS (
+    SELECT run,
+           count(DISTINCT vehicle) AS vehicles,
+           sum(CAST(coalesce(load, 0) AS DOUBLE) * seconds) AS passenger_seconds,
+           (max(epoch_us(started_at) + seconds * 1e6) - min(epoch_us(started_at))) / 1e6 AS elapsed
+    FROM bus_intervals GROUP BY run
+)
+SELECT run, CAST(vehicles AS BIGINT) AS vehicles, passenger_seconds,
+       CASE WHEN elapsed <> 0 THEN passenger_seconds / (vehicles * elapsed) END AS avg_load
+FROM per_run
+"""
+
+MOVING_SHARE_PER_RUN_SQL = """
+WITH per_vehicle AS (
+    SELECT run, vehicle, sum(CASE WHEN moving THEN seconds ELSE 0.0 END) AS moving_seconds, sum(seconds) AS total_seconds
+    FROM bus_intervals WHERE moving IS NOT NULL GROUP BY run, vehicle
+)
+SELECT run, CAST(count(*) AS BIGINT) AS vehicles, avg(moving_seconds / total_seconds) AS utilization
+FROM per_vehicle WHERE total_seconds <> 0 GROUP BY run
+"""
+
+ALTERNATIVE_SCORES_SQL = """
+SELECT decision_id, alternative, sum(coalesce(weight, 0.0) * coalesce(priority, 0.0)) AS score
+FROM (SELECT DISTINCT * FROM decision_priorities) GROUP BY decision_id, alternative
+"""
+
+CYCLES_WITHIN_TAKT_SQL = """
+WITH cycles AS (
+    SELECT scenario, line, cycle, sum(seconds) AS cycle_seconds
+    FROM (SELECT DISTINCT * FROM time_readings) WHERE seconds > 0 GROUP BY scenario, line, cycle
+)
+SELECT scenario, line, CAST(count(*) AS BIGINT) AS cycles,
+       CAST(count(*) FILTER (WHERE cycle_seconds <= 60) AS BIGINT) AS within,
+       count(*) FILTER (WHERE cycle_seconds <= 60) / count(*) AS attainment
+FROM cycles GROUP BY scenario, line
+"""

@@ -164,3 +164,74 @@ def wear_band(spark: SparkSession, root: str) -> DataFrame:
         R.wear_risk_level("tool_wear_min").alias("risk_level"),
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the jobs above return; the tests compare them.
+
+MISSING_VALUES_PER_COLUMN_SQL = """
+WITH per_column AS (
+    SELECT 'record_id' AS column_name, count(*) FILTER (WHERE record_id IS NULL) AS nulls FROM machine_readings
+    UNION ALL SELECT 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM machine_readings
+    UNION ALL SELECT 'quality_type', count(*) FILTER (WHERE quality_type IS NULL) FROM machine_readings
+    UNION ALL SELECT 'air_temp_k', count(*) FILTER (WHERE air_temp_k IS NULL OR isnan(air_temp_k)) FROM machine_readings
+    UNION ALL SELECT 'process_temp_k', count(*) FILTER (WHERE process_temp_k IS NULL OR isnan(process_temp_k)) FROM machine_readings
+    UNION ALL SELECT 'rotational_speed_rpm', count(*) FILTER (WHERE rotational_speed_rpm IS NULL) FROM machine_readings
+    UNION ALL SELECT 'torque_nm', count(*) FILTER (WHERE torque_nm IS NULL OR isnan(torque_nm)) FROM machine_readings
+    UNION ALL SELECT 'tool_wear_min', count(*) FILTER (WHERE tool_wear_min IS NULL) FROM machine_readings
+    UNION ALL SELECT 'machine_failure', count(*) FILTER (WHERE machine_failure IS NULL) FROM machine_readings
+    UNION ALL SELECT 'failure_twf', count(*) FILTER (WHERE failure_twf IS NULL) FROM machine_readings
+    UNION ALL SELECT 'failure_hdf', count(*) FILTER (WHERE failure_hdf IS NULL) FROM machine_readings
+    UNION ALL SELECT 'failure_pwf', count(*) FILTER (WHERE failure_pwf IS NULL) FROM machine_readings
+    UNION ALL SELECT 'failure_osf', count(*) FILTER (WHERE failure_osf IS NULL) FROM machine_readings
+    UNION ALL SELECT 'failure_rnf', count(*) FILTER (WHERE failure_rnf IS NULL) FROM machine_readings
+)
+SELECT column_name, CAST(nulls AS BIGINT) AS nulls FROM per_column
+UNION ALL
+SELECT '__total__', CAST(sum(nulls) AS BIGINT) FROM per_column
+"""
+
+REPEATED_ROWS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM machine_readings)) AS BIGINT) AS distinct_rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM machine_readings)) AS BIGINT) AS duplicates
+FROM machine_readings
+"""
+
+ENGINEERING_COLUMNS_SQL = """
+SELECT record_id,
+       air_temp_k - 273.15 AS air_temp_c,
+       process_temp_k - 273.15 AS process_temp_c,
+       (process_temp_k - 273.15) - (air_temp_k - 273.15) AS temp_differential_c,
+       torque_nm * (2.0 * pi() * rotational_speed_rpm / 60.0) AS power_w,
+       CAST(CASE quality_type WHEN 'L' THEN 0 WHEN 'M' THEN 1 WHEN 'H' THEN 2 END AS SMALLINT) AS type_encoded
+FROM machine_readings
+"""
+
+FAILURE_NAME_BY_FLAG_PRIORITY_SQL = """
+SELECT record_id,
+       CASE WHEN failure_twf = 1 THEN 'Tool Wear Failure'
+            WHEN failure_hdf = 1 THEN 'Heat Dissipation Failure'
+            WHEN failure_pwf = 1 THEN 'Power Failure'
+            WHEN failure_osf = 1 THEN 'Overstrain Failure'
+            WHEN failure_rnf = 1 THEN 'Random Failure'
+            ELSE 'No Failure' END AS failure_type
+FROM machine_readings
+"""
+
+FAILURE_CODE_BY_FLAG_PRIORITY_SQL = """
+SELECT record_id,
+       CASE WHEN failure_twf = 1 THEN 'TWF' WHEN failure_hdf = 1 THEN 'HDF' WHEN failure_pwf = 1 THEN 'PWF'
+            WHEN failure_osf = 1 THEN 'OSF' WHEN failure_rnf = 1 THEN 'RNF' ELSE 'NF' END AS failure_code
+FROM machine_readings
+"""
+
+TOOL_WEAR_BAND_SQL = """
+SELECT record_id,
+       CASE WHEN tool_wear_min IS NULL THEN NULL WHEN tool_wear_min <= 100 THEN 'NEW_TOOL'
+            WHEN tool_wear_min <= 200 THEN 'MID_TOOL' WHEN tool_wear_min <= 240 THEN 'OLD_TOOL' ELSE 'WORN_TOOL' END AS condition_code,
+       CAST(CASE WHEN tool_wear_min IS NULL THEN NULL WHEN tool_wear_min <= 100 THEN 1
+            WHEN tool_wear_min <= 200 THEN 2 WHEN tool_wear_min <= 240 THEN 3 ELSE 4 END AS SMALLINT) AS risk_level
+FROM machine_readings
+"""
