@@ -383,3 +383,29 @@ def dashboard_view(
     export_reports(star_from(spark, root), out)
     reports = {name: read_exported_report(spark, out, name) for name in REPORT_SCHEMAS}
     return view(reports, qualities, months, types, conditions)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the raw readings that states the quality report: the
+# cleaning chain, then every cleaned row with a known grade (the fact rows that
+# resolve a product key), grouped by grade.
+
+def _quality_report_sql() -> str:
+    from plantline.plans.readings import CLEANING_STAGES_CTE
+
+    return CLEANING_STAGES_CTE + """
+, staged AS (
+    SELECT quality_type, machine_failure, torque_nm, CAST(round(tool_wear_min) AS INTEGER) AS tool_wear_min
+    FROM cleaned WHERE quality_type IN ('L', 'M', 'H')
+)
+SELECT CASE quality_type WHEN 'L' THEN 'Low Quality' WHEN 'M' THEN 'Medium Quality' ELSE 'High Quality' END AS product_quality,
+       CAST(count(*) AS BIGINT) AS total_operations,
+       CAST(sum(machine_failure) AS BIGINT) AS total_failures,
+       ((20000 * sum(machine_failure) + count(*)) // (2 * count(*))) / 100.0 AS failure_rate_pct,
+       round(avg(torque_nm), 2) AS avg_torque_nm,
+       round(avg(tool_wear_min), 1) AS avg_tool_wear_min
+FROM staged GROUP BY quality_type
+"""
+
+
+FAILURE_RATE_BY_QUALITY_SQL = _quality_report_sql()

@@ -235,3 +235,53 @@ SELECT record_id,
             WHEN tool_wear_min <= 200 THEN 2 WHEN tool_wear_min <= 240 THEN 3 ELSE 4 END AS SMALLINT) AS risk_level
 FROM machine_readings
 """
+
+# The cleaning chain, stage by stage: distinct rows, medians of the distinct
+# rows filled in, physically valid rows, then IQR fences (factor 3) on rpm and
+# then on torque among the rows that passed rpm.
+CLEANING_STAGES_CTE = """
+WITH distinct_rows AS (
+    SELECT DISTINCT * FROM machine_readings
+), medians AS (
+    SELECT median(CAST(air_temp_k AS DOUBLE)) AS air, median(CAST(process_temp_k AS DOUBLE)) AS process,
+           median(CAST(rotational_speed_rpm AS DOUBLE)) AS rpm, median(CAST(torque_nm AS DOUBLE)) AS torque,
+           median(CAST(tool_wear_min AS DOUBLE)) AS wear
+    FROM distinct_rows
+), imputed AS (
+    SELECT d.record_id, d.product_id, d.quality_type,
+           coalesce(CAST(d.air_temp_k AS DOUBLE), m.air) AS air_temp_k,
+           coalesce(CAST(d.process_temp_k AS DOUBLE), m.process) AS process_temp_k,
+           coalesce(CAST(d.rotational_speed_rpm AS DOUBLE), m.rpm) AS rotational_speed_rpm,
+           coalesce(CAST(d.torque_nm AS DOUBLE), m.torque) AS torque_nm,
+           coalesce(CAST(d.tool_wear_min AS DOUBLE), m.wear) AS tool_wear_min,
+           d.machine_failure, d.failure_twf, d.failure_hdf, d.failure_pwf, d.failure_osf, d.failure_rnf
+    FROM distinct_rows d CROSS JOIN medians m
+), valid AS (
+    SELECT * FROM imputed
+    WHERE air_temp_k > 0 AND process_temp_k > 0 AND rotational_speed_rpm > 0 AND torque_nm >= 0 AND tool_wear_min >= 0
+), rpm_fences AS (
+    SELECT quantile_cont(rotational_speed_rpm, 0.25) AS q1, quantile_cont(rotational_speed_rpm, 0.75) AS q3 FROM valid
+), rpm_kept AS (
+    SELECT v.* FROM valid v CROSS JOIN rpm_fences f
+    WHERE v.rotational_speed_rpm BETWEEN f.q1 - 3.0 * (f.q3 - f.q1) AND f.q3 + 3.0 * (f.q3 - f.q1)
+), torque_fences AS (
+    SELECT quantile_cont(torque_nm, 0.25) AS q1, quantile_cont(torque_nm, 0.75) AS q3 FROM rpm_kept
+), cleaned AS (
+    SELECT r.* FROM rpm_kept r CROSS JOIN torque_fences f
+    WHERE r.torque_nm BETWEEN f.q1 - 3.0 * (f.q3 - f.q1) AND f.q3 + 3.0 * (f.q3 - f.q1)
+)
+"""
+
+DISTINCT_READINGS_SQL = "SELECT DISTINCT * FROM machine_readings"
+
+MEDIAN_IMPUTED_SQL = CLEANING_STAGES_CTE + """
+SELECT record_id, air_temp_k, process_temp_k, rotational_speed_rpm, torque_nm, tool_wear_min FROM imputed
+"""
+
+PHYSICALLY_VALID_SQL = CLEANING_STAGES_CTE + """
+SELECT record_id, air_temp_k, process_temp_k, rotational_speed_rpm, torque_nm, tool_wear_min FROM valid
+"""
+
+WITHIN_IQR_FENCES_SQL = CLEANING_STAGES_CTE + """
+SELECT record_id, rotational_speed_rpm, torque_nm FROM cleaned
+"""
