@@ -52,8 +52,9 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 
 def column_medians(df: DataFrame, cols: list[str] = MEASURES) -> dict[str, float | None]:
     """Exact median of each column's non-NULL values (mean of the middle two)."""
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    from plantline.operators.stats import exact_percentiles
+
+    return {c: q[0] for c, q in exact_percentiles(df, cols, [0.5]).items()}
 
 
 def impute_median(df: DataFrame, cols: list[str] = MEASURES, medians: dict | None = None) -> DataFrame:
@@ -95,10 +96,11 @@ def filter_valid(df: DataFrame, rules=VALIDITY_RULES) -> DataFrame:
 
 def iqr_fences(df: DataFrame, column: str, factor: float = 3.0) -> tuple[float | None, float | None]:
     """``(Q1 - f*IQR, Q3 + f*IQR)`` with linearly interpolated quartiles."""
-    q = df.agg(F.percentile(F.col(column).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()["q"]
-    if q is None:
+    from plantline.operators.stats import exact_percentiles
+
+    q1, q3 = exact_percentiles(df, [column], [0.25, 0.75])[column]
+    if q1 is None:
         return None, None
-    q1, q3 = q
     iqr = q3 - q1
     return q1 - factor * iqr, q3 + factor * iqr
 
@@ -153,24 +155,18 @@ def clean_readings(raw: DataFrame, factor: float = 3.0, count_final: bool = True
     deduped = drop_duplicates(raw).persist(StorageLevel.MEMORY_AND_DISK)
     stats = deduped.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.median(F.col(c).cast("double")).alias(c) for c in MEASURES],
         *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in MEASURES],
     ).first()
-    medians = {c: stats[c] for c in MEASURES}
+    medians = column_medians(deduped, MEASURES)
     nulls = {c: stats[f"_nulls_{c}"] for c in MEASURES}
     kept = filter_valid(impute_median(deduped, MEASURES, medians))
     fences, rows_before = {}, {}
     for column in IQR_COLUMNS:
-        q = kept.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.percentile(F.col(column), F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-        ).first()
-        rows_before[column] = q["_rows"]
-        if q["q"] is None:
+        rows_before[column] = kept.count()
+        lo, hi = iqr_fences(kept, column, factor)
+        if lo is None:
             fences[column] = (None, None)
             continue
-        q1, q3 = q["q"]
-        lo, hi = q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)
         fences[column] = (lo, hi)
         kept = kept.filter(F.col(column).between(F.lit(lo), F.lit(hi)))
     final_rows = kept.count() if count_final else None

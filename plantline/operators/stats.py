@@ -47,3 +47,37 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probabilities:
     q = both.select(*groups, "_i", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_q"))
     pivoted = q.groupBy(*groups).pivot("_i", list(range(len(probabilities)))).agg(F.first("_q"))
     return pivoted.select(*groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probabilities))])
+
+
+# Distinct values up to which a column's exact percentiles are computed with
+# Spark's in-memory ``percentile`` (a value -> count map merged in one task).
+# Above it, values are ranked by the distributed sort of ``exact_quantiles``.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+# Relative error of the distinct-count estimate that picks the method.
+DISTINCT_ESTIMATE_ERROR = 0.05
+
+
+def exact_percentiles(df: DataFrame, cols: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
+    """Exact, linearly interpolated percentiles of each column's non-NULL values.
+
+    One pass estimates each column's distinct values.  Columns with few
+    distinct values (sensor readings of bounded precision) use one in-memory
+    aggregate; columns whose distinct values could exhaust one task's memory
+    are ranked by a range-partitioned sort instead.  Both give the same
+    values.  A column without values gives NULLs.
+    """
+    margin = 1.0 + 3 * DISTINCT_ESTIMATE_ERROR
+    sizes = df.agg(*[F.approx_count_distinct(F.col(c), DISTINCT_ESTIMATE_ERROR).alias(c) for c in cols]).first()
+    in_memory = [c for c in cols if sizes[c] * margin <= IN_MEMORY_DISTINCT_LIMIT]
+    out: dict[str, list[float | None]] = {}
+    if in_memory:
+        probs = F.array(*[F.lit(float(p)) for p in probabilities])
+        row = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in in_memory]).first()
+        for c in in_memory:
+            out[c] = list(row[c]) if row[c] is not None else [None] * len(probabilities)
+    for c in cols:
+        if c in out:
+            continue
+        found = exact_quantiles(df, [], c, probabilities).first()
+        out[c] = [found[f"q_{i}"] for i in range(len(probabilities))] if found else [None] * len(probabilities)
+    return out
