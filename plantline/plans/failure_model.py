@@ -42,9 +42,9 @@ NEIGHBOURS = 5
 FOLDS = 5
 # Boosting settings of the registered jobs: the original configuration with
 # fewer rounds, so a run stays within minutes; early stopping usually ends sooner.
-JOB_PARAMS = M.BoostingParams(max_iter=60)
+JOB_PARAMS = M.BoostingParams(max_iter=30)
 # Cross-validation fits a fixed number of rounds in every fold (no early stopping).
-CV_ROUNDS = 30
+CV_ROUNDS = 20
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 LOCAL_DEFAULTS = {
+    "spark.driver.memory": "8g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
