@@ -6,9 +6,11 @@ and fences are single numbers per column; they are computed with one
 aggregate each and enter the plan as literals, so the row filters that use
 them stay inside whole-stage code generation.
 
-Exact quantiles use Spark's ``percentile``, whose partial aggregation buffer
-holds one entry per distinct value.  Sensor readings have a fixed resolution,
-so that buffer stays small however many rows there are.
+Exact quantiles come from ``stats.exact_percentiles``: Spark's in-memory
+``percentile`` (one buffer entry per distinct value) when the column's
+estimated distinct values are few, as for sensor readings of fixed
+resolution, else a distributed rank by sort.  The distinct estimates come
+from the same aggregate that counts rows and nulls.
 """
 
 from __future__ import annotations
@@ -50,11 +52,11 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def column_medians(df: DataFrame, cols: list[str] = MEASURES) -> dict[str, float | None]:
+def column_medians(df: DataFrame, cols: list[str] = MEASURES, distinct: dict | None = None) -> dict[str, float | None]:
     """Exact median of each column's non-NULL values (mean of the middle two)."""
     from plantline.operators.stats import exact_percentiles
 
-    return {c: q[0] for c, q in exact_percentiles(df, cols, [0.5]).items()}
+    return {c: q[0] for c, q in exact_percentiles(df, cols, [0.5], distinct).items()}
 
 
 def impute_median(df: DataFrame, cols: list[str] = MEASURES, medians: dict | None = None) -> DataFrame:
@@ -94,11 +96,11 @@ def filter_valid(df: DataFrame, rules=VALIDITY_RULES) -> DataFrame:
     return df.filter(validity_condition(rules))
 
 
-def iqr_fences(df: DataFrame, column: str, factor: float = 3.0) -> tuple[float | None, float | None]:
+def iqr_fences(df: DataFrame, column: str, factor: float = 3.0, distinct: dict | None = None) -> tuple[float | None, float | None]:
     """``(Q1 - f*IQR, Q3 + f*IQR)`` with linearly interpolated quartiles."""
     from plantline.operators.stats import exact_percentiles
 
-    q1, q3 = exact_percentiles(df, [column], [0.25, 0.75])[column]
+    q1, q3 = exact_percentiles(df, [column], [0.25, 0.75], distinct)[column]
     if q1 is None:
         return None, None
     iqr = q3 - q1
@@ -153,17 +155,22 @@ def clean_readings(raw: DataFrame, factor: float = 3.0, count_final: bool = True
     """
     raw_rows = raw.count()
     deduped = drop_duplicates(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    from plantline.operators.stats import distinct_estimates
+
     stats = deduped.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in MEASURES],
+        *distinct_estimates(MEASURES),
     ).first()
-    medians = column_medians(deduped, MEASURES)
+    # Later stages keep subsets of these rows, so the estimates bound their distinct values too.
+    distinct = {c: stats[f"_distinct_{c}"] for c in MEASURES}
+    medians = column_medians(deduped, MEASURES, distinct)
     nulls = {c: stats[f"_nulls_{c}"] for c in MEASURES}
     kept = filter_valid(impute_median(deduped, MEASURES, medians))
     fences, rows_before = {}, {}
     for column in IQR_COLUMNS:
         rows_before[column] = kept.count()
-        lo, hi = iqr_fences(kept, column, factor)
+        lo, hi = iqr_fences(kept, column, factor, distinct)
         if lo is None:
             fences[column] = (None, None)
             continue

@@ -57,17 +57,29 @@ IN_MEMORY_DISTINCT_LIMIT = 1_000_000
 DISTINCT_ESTIMATE_ERROR = 0.05
 
 
-def exact_percentiles(df: DataFrame, cols: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
+def distinct_estimates(cols: list[str]) -> list:
+    """Aggregate expressions estimating each column's distinct values (alias ``_distinct_<col>``)."""
+    return [F.approx_count_distinct(F.col(c), DISTINCT_ESTIMATE_ERROR).alias(f"_distinct_{c}") for c in cols]
+
+
+def exact_percentiles(
+    df: DataFrame, cols: list[str], probabilities: list[float], distinct: dict[str, int] | None = None
+) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated percentiles of each column's non-NULL values.
 
     One pass estimates each column's distinct values.  Columns with few
     distinct values (sensor readings of bounded precision) use one in-memory
     aggregate; columns whose distinct values could exhaust one task's memory
     are ranked by a range-partitioned sort instead.  Both give the same
-    values.  A column without values gives NULLs.
+    values.  A column without values gives NULLs.  ``distinct`` may pass
+    estimates already known (from these rows or a superset of them), which
+    saves the estimating pass.
     """
     margin = 1.0 + 3 * DISTINCT_ESTIMATE_ERROR
-    sizes = df.agg(*[F.approx_count_distinct(F.col(c), DISTINCT_ESTIMATE_ERROR).alias(c) for c in cols]).first()
+    if distinct is None or any(c not in distinct for c in cols):
+        row = df.agg(*distinct_estimates(cols)).first()
+        distinct = {c: row[f"_distinct_{c}"] for c in cols}
+    sizes = distinct
     in_memory = [c for c in cols if sizes[c] * margin <= IN_MEMORY_DISTINCT_LIMIT]
     out: dict[str, list[float | None]] = {}
     if in_memory:
