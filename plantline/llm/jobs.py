@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.llm.exact_dedup import exact_duplicates
+from plantline.llm.packing import pack_documents
 from plantline.llm.sharding import assign_shards
+from plantline.llm.token_counts import count_tokens
 from plantline.llm.url_rules import judge_urls
 from plantline.sources.tables import read_table
 
 #: Number of training shards the corpus is written to.
 SHARDS = 24
 
+#: Tokens that the short context window holds.
+SHORT_CONTEXT = 512
+
 #: URL rules of the crawl, by host and path prefix.
 CRAWL_RULES = [
     ("net/", "block"),
@@ -40,3 +45,14 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every crawled page by the crawl's URL rules."""
     rules = spark.createDataFrame(CRAWL_RULES, "rule string, verdict string")
     return judge_urls(read_table(spark, root, "pages"), rules)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the short context window."""
+    counted = count_tokens(read_table(spark, root, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > SHORT_CONTEXT)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into training sequences."""
+    return pack_documents(read_table(spark, root, "documents"))
