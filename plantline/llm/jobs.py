@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.llm.exact_dedup import exact_duplicates
+from plantline.llm.language import fit_languages, identify_languages
+from plantline.llm.line_dedup import remove_repeated_lines
+from plantline.llm.near_dedup import near_duplicates
+from plantline.llm.nearest import nearest_vectors
 from plantline.llm.packing import pack_documents
+from plantline.llm.sentencepiece_lattice import decode, encode
 from plantline.llm.sharding import assign_shards
 from plantline.llm.token_counts import count_tokens
 from plantline.llm.url_rules import judge_urls
@@ -56,3 +61,33 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return pack_documents(read_table(spark, root, "documents"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates(read_table(spark, root, "documents"), width=4)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of every document, learning from two thirds of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_languages(docs.where(~held_out))
+    found = identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Delete passages that earlier documents already have from every document."""
+    return remove_repeated_lines(read_table(spark, root, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and the checksum of the text they decode to."""
+    decoded = decode(encode(read_table(spark, root, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.crc32("text").alias("decoded_crc32"))

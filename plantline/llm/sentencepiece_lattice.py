@@ -1,0 +1,218 @@
+"""SentencePiece encoding and decoding as joins with the piece table.
+
+Pieces never cross from a character to a following space or over a line break,
+so texts are cut into words there and each distinct word is encoded once.  All
+its substrings up to the longest piece are looked up in the piece table; the
+matches are the edges of the word's lattice.  A fold over the lattice then picks
+the path.  For a byte-pair model the path is defined by merges: of all edges
+that join two neighbours the best-scored one is taken, leftmost first, until
+none is left.  (The path with the highest total score is another one.)
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plantline.llm.storage import stored
+
+SPACE = "▁"  # how pieces write a space
+#: The lattice keeps a word's cuts as the bits of a long.
+LONGEST_WORD = 62
+#: Up to this many distinct words (about 20 bytes each) are sent to all tasks; beyond it words are joined by a shuffle.
+BROADCAST_WORDS = 8_000_000
+
+
+@cache
+def processor(path: str):
+    """One SentencePiece model per Python process."""
+    import sentencepiece
+
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_table(spark: SparkSession, model: str) -> DataFrame:
+    """``piece``, ``id`` and ``score`` of all pieces that text can match."""
+    sp = processor(model)
+    plain = [i for i in range(len(sp)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
+    return spark.createDataFrame([(sp.id_to_piece(i), i, float(sp.get_score(i))) for i in plain], "piece string, id int, score double")
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text with spaces written as in pieces; line breaks stand alone."""
+    if not text:
+        return []
+    words = []
+    for n, line in enumerate((" " + text).split("\n")):
+        if n:
+            words.append("\n")
+        first, *others = line.split(" ")
+        if first:
+            words.append(first)
+        gap = SPACE
+        for word in others:
+            if word:
+                words.append(gap + word)
+                gap = SPACE
+            else:
+                gap += SPACE
+        if len(gap) > 1:  # spaces at the end of the line
+            words.append(gap[1:])
+    return words
+
+
+def distinct_words(texts: DataFrame) -> DataFrame:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text in batch.column(0):
+                found.update(split_words(text.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], names=["word"])
+
+    return texts.select("text").mapInArrow(words, "word string").distinct()
+
+
+def encode_words(words: DataFrame, model: str) -> DataFrame:
+    """``word`` and its ``ids``, from the lattice; words over ``LONGEST_WORD`` characters come from the library."""
+    spark = words.sparkSession
+    sp, pieces = processor(model), piece_table(spark, model)
+    longest = max(len(sp.id_to_piece(i)) for i in range(len(sp)) if not sp.is_byte(i))
+    byte_ids = F.array(*[F.lit(sp.piece_to_id(f"<0x{b:02X}>")) for b in range(256)])
+
+    def bit(place: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+    def substrings(start: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("word") - start))
+        return F.transform(lengths, lambda n: F.struct(start.alias("start"), (start + n).alias("end"), F.substring("word", start + 1, n).alias("piece")))
+
+    short = words.where(F.char_length("word") <= LONGEST_WORD)
+    starts = F.sequence(F.lit(0), F.char_length("word") - 1)
+    spans = short.select("word", F.explode(F.flatten(F.transform(starts, substrings))).alias("s")).select("word", "s.*")
+    utf8 = F.encode("piece", "UTF-8")
+    spelled = F.transform(
+        F.sequence(F.lit(1), F.octet_length("piece")), lambda i: F.get(byte_ids, F.conv(F.hex(F.substring(utf8, i, 1)), 16, 10).cast("int"))
+    )
+    edge = F.struct(
+        F.coalesce(-F.col("score"), F.lit(0.0)).alias("cost"),
+        "start",
+        (bit(F.col("start")) + bit(F.col("end"))).alias("ends"),
+        (bit(F.col("end")) - F.lit(2) * bit(F.col("start"))).alias("inner"),
+        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids"),
+    )
+    lattice = (
+        spans.join(F.broadcast(pieces), "piece", "left")
+        .where("id is not null or end = start + 1")
+        .groupBy("word")
+        .agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    )
+
+    def spans_cuts(cuts: Column, e: Column, between: int) -> Column:
+        return (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == between)
+
+    def merge(cuts: Column, _: Column) -> Column:
+        best = F.get(F.filter("edges", lambda e: spans_cuts(cuts, e, 1)), F.lit(0))
+        return F.coalesce(cuts.bitwiseAND(F.bitwise_not(best["inner"])), cuts)
+
+    every = F.call_function("shiftleft", F.lit(2).cast("long"), F.char_length("word")) - 1
+    folded = lattice.withColumn("cuts", F.aggregate(F.sequence(F.lit(1), F.char_length("word")), every, merge))
+    path = F.array_sort(F.transform(F.filter("edges", lambda e: spans_cuts(F.col("cuts"), e, 0)), lambda e: F.struct(e["start"], e["ids"])))
+    encoded = folded.select("word", F.flatten(F.transform(path, lambda e: e["ids"])).alias("ids"))
+
+    def by_library(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A line break in front keeps the model's own leading space away from the word.
+        lead = len(processor(model).encode("\n"))
+        for batch in batches:
+            ids = [processor(model).encode("\n" + w)[lead:] for w in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
+
+    long_words = words.where(F.char_length("word") > LONGEST_WORD)
+    return encoded.unionByName(long_words.mapInArrow(by_library, "word string, ids array<int>"))
+
+
+def _assemble_by_join(texts: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Ids of each text from its words by shuffle joins, for vocabularies of any size."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [split_words(t) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], names=["doc_id", "words"])
+
+    placed = texts.mapInArrow(places, "doc_id long, words array<string>").select("doc_id", F.posexplode("words").alias("place", "word"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "ids")))
+    ids = placed.join(encoded, "word").groupBy("doc_id").agg(F.flatten(in_order["ids"]).alias("ids"))
+    return texts.select("doc_id").join(ids, "doc_id", "left").select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+
+
+def _assemble_by_lookup(texts: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Ids of each text from a table of word hashes that every task holds."""
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"hash": pd.util.hash_array(batch["word"].to_numpy(), categorize=False).view(np.int64), "ids": batch["ids"]})
+
+    table = encoded.mapInPandas(hashed, "hash long, ids array<int>").toArrow()
+    hashes, ids = table["hash"].to_numpy(), table["ids"].combine_chunks()
+    order = np.argsort(hashes)
+    ids = ids.take(pa.array(order))
+    shared = texts.sparkSession.sparkContext.broadcast((hashes[order], ids.offsets.to_numpy(), ids.values.to_numpy()))
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, offsets, values = shared.value
+        for batch in batches:
+            texts = [split_words(t) for t in batch.column(1).to_pylist()]
+            words = np.array(list(set().union(*texts)), object)
+            at = np.searchsorted(known, pd.util.hash_array(words, categorize=False).view(np.int64)) if len(words) else []
+            ids = {w: values[offsets[i] : offsets[i + 1]].tobytes() for w, i in zip(words, at)}
+            joined = [b"".join(map(ids.__getitem__, words)) for words in texts]
+            ends = np.cumsum([0, *(len(j) // 4 for j in joined)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(joined), np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["doc_id", "ids"])
+
+    return texts.mapInArrow(assemble, "doc_id long, ids array<int>")
+
+
+def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """``doc_id`` and the SentencePiece ``ids`` of every text.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
+    ``model`` is the path of a byte-pair model with byte fallback; by default
+    ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.  Ids
+    equal those of the library without begin and end tokens.  Characters without
+    a piece become bytes.  A null or empty text has no ids.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    encoded = stored(encode_words(distinct_words(texts), model or default_model()), "encoded-words")
+    return (_assemble_by_lookup if encoded.count() <= BROADCAST_WORDS else _assemble_by_join)(texts, encoded)
+
+
+def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
+    """Add the ``text`` that the ``ids`` stand for; bytes that are no UTF-8 become replacement characters."""
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sp = processor(model or default_model())
+        spelled = [
+            b"" if sp.is_control(i) else bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace(SPACE, " ").encode()
+            for i in range(len(sp))
+        ]
+        for batch in batches:
+            # The first space is the one that encoding put in front.
+            text = [b"".join(map(spelled.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace") for ids in map(_ints, batch.column(1))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())], names=["doc_id", "ids", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(texts, "doc_id long, ids array<int>, text string")
+
+
+def _ints(ids: pa.ListScalar) -> list[int]:
+    return ids.values.to_numpy().tolist() if ids.is_valid and len(ids.values) else []
