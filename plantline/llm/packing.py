@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from plantline.llm.numbering import number_in_group
 from plantline.llm.storage import cut, stored
 from plantline.llm.stretches import Kept, stretches
+from plantline.llm.token_counts import PIECES, byte_alphabet, read_vocabulary
 
 #: Most copies of one length in a combination.
 DEPTH = 3
@@ -37,14 +38,30 @@ PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class TokenEncoder:
-    """Ids of whole texts by a byte-level BPE file of the ``tokenizers`` library."""
+    """Ids of whole texts by a byte-level BPE file of the ``tokenizers`` library.
+
+    Where the file ranks its merges by token id, as usual, single words go
+    through ``tiktoken``, which gives the same ids in a third of the time.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kept = Kept(self._encode)
+        self.encode_word = self._by_rank(path) or (lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self.kept = Kept(lambda text: np.array(self.encode_word(text), "<u4").tobytes())
+
+    def _by_rank(self, path: str):
+        import tiktoken
+
+        vocabulary, merges = read_vocabulary(path)
+        merged = [vocabulary[left + right] for left, right in merges]
+        if merged != sorted(merged):
+            return None
+        byte = {letter: b for b, letter in byte_alphabet().items()}
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in self.special}
+        return tiktoken.Encoding("words", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -115,15 +115,20 @@ class CountingTransducer:
         return total
 
 
+def read_vocabulary(path: str) -> tuple[dict[str, int], list[tuple[str, str]]]:
+    """Token ids and merges, best first, of a ``tokenizers`` BPE file."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    return model["vocab"], [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+
+
 class TokenCounter:
     """Counts the tokens of whole texts as the tokenizer of ``path`` encodes them."""
 
     def __init__(self, path: str):
+        self.transducer = CountingTransducer(*read_vocabulary(path))
         with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
-        self.transducer = CountingTransducer(spec["model"]["vocab"], merges)
-        added = [regex.escape(t["content"]) for t in spec["added_tokens"]]
+            added = [regex.escape(t["content"]) for t in json.load(file)["added_tokens"]]
         self.added = regex.compile("|".join(sorted(added, key=len, reverse=True))) if added else None
         self.kept = Kept(self._count_stretch)
 
