@@ -14,25 +14,20 @@ from pyspark.sql import functions as F
 
 def pct_of_counts(num: Column | str, den: Column | str, digits: int = 2) -> Column:
     """``round(100 * num / den, digits)`` with halves up; NULL when ``den`` is 0 or NULL."""
-    num = F.col(num) if isinstance(num, str) else num
-    den = F.col(den) if isinstance(den, str) else den
-    scale = 10 ** (digits + 2)
-    n = num.cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
-    # Decimal arithmetic keeps the quotient exact enough for floor to be right.
-    q = (n * F.lit(2 * scale) + d) / (d * F.lit(2))
-    return F.when(den.cast("long") > 0, (F.floor(q) / F.lit(10**digits)).cast("double"))
+    return _rounded_quotient(num, den, 10 ** (digits + 2), 10**digits)
 
 
 def ratio_of_counts(num: Column | str, den: Column | str, digits: int = 4) -> Column:
     """``round(num / den, digits)`` with halves up; NULL when ``den`` is 0 or NULL."""
-    num = F.col(num) if isinstance(num, str) else num
-    den = F.col(den) if isinstance(den, str) else den
-    scale = 10**digits
-    n = num.cast("decimal(38,0)")
-    d = den.cast("decimal(38,0)")
-    q = (n * F.lit(2 * scale) + d) / (d * F.lit(2))
-    return F.when(den.cast("long") > 0, (F.floor(q) / F.lit(scale)).cast("double"))
+    return _rounded_quotient(num, den, 10**digits, 10**digits)
+
+
+def _rounded_quotient(num: Column | str, den: Column | str, scale: int, unit: int) -> Column:
+    """``floor(num * scale / den + 1/2) / unit`` in whole-number division."""
+    n, d = (F.col(c) if isinstance(c, str) else c for c in (num, den))
+    n, d = n.cast("decimal(20,0)"), F.nullif(d.cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
+    steps = F.call_function("div", n * F.lit(2 * scale).cast("decimal(12,0)") + d, d * F.lit(2).cast("decimal(1,0)"))
+    return F.when(d > 0, (steps / F.lit(unit)).cast("double"))
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:

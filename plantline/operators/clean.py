@@ -2,15 +2,8 @@
 
 The full cleaning runs four stages in order: exact de-duplication, median
 imputation, physical validity and sequential interquartile fences.  Medians
-and fences are single numbers per column; they are computed with one
-aggregate each and enter the plan as literals, so the row filters that use
-them stay inside whole-stage code generation.
-
-Exact quantiles come from ``stats.exact_percentiles``: Spark's in-memory
-``percentile`` (one buffer entry per distinct value) when the column's
-estimated distinct values are few, as for sensor readings of fixed
-resolution, else a distributed rank by sort.  The distinct estimates come
-from the same aggregate that counts rows and nulls.
+and fences are single numbers per column; they enter the plan as literals, so
+the row filters that use them stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -52,11 +45,11 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def column_medians(df: DataFrame, cols: list[str] = MEASURES, distinct: dict | None = None) -> dict[str, float | None]:
+def column_medians(df: DataFrame, cols: list[str] = MEASURES) -> dict[str, float | None]:
     """Exact median of each column's non-NULL values (mean of the middle two)."""
     from plantline.operators.stats import exact_percentiles
 
-    return {c: q[0] for c, q in exact_percentiles(df, cols, [0.5], distinct).items()}
+    return {c: q[0] for c, q in exact_percentiles(df, cols, [0.5]).items()}
 
 
 def impute_median(df: DataFrame, cols: list[str] = MEASURES, medians: dict | None = None) -> DataFrame:
@@ -81,26 +74,16 @@ def validity_condition(rules=VALIDITY_RULES) -> Column:
     return cond
 
 
-def first_failed_rule(rules=VALIDITY_RULES) -> Column:
-    """Name of the first rule a row breaks (``<column> <op> <bound>``), else NULL."""
-    expr = None
-    for column, op, bound in rules:
-        name = f"{column} {op} {bound:g}"
-        broken = F.col(column).isNull() | ~_rule(column, op, bound)
-        expr = F.when(broken, F.lit(name)) if expr is None else expr.when(broken, F.lit(name))
-    return expr
-
-
 def filter_valid(df: DataFrame, rules=VALIDITY_RULES) -> DataFrame:
     """Keep physically valid rows: positive temperatures and speed, non-negative torque and wear."""
     return df.filter(validity_condition(rules))
 
 
-def iqr_fences(df: DataFrame, column: str, factor: float = 3.0, distinct: dict | None = None) -> tuple[float | None, float | None]:
+def iqr_fences(df: DataFrame, column: str, factor: float = 3.0) -> tuple[float | None, float | None]:
     """``(Q1 - f*IQR, Q3 + f*IQR)`` with linearly interpolated quartiles."""
     from plantline.operators.stats import exact_percentiles
 
-    q1, q3 = exact_percentiles(df, [column], [0.25, 0.75], distinct)[column]
+    q1, q3 = exact_percentiles(df, [column], [0.25, 0.75])[column]
     if q1 is None:
         return None, None
     iqr = q3 - q1
@@ -155,22 +138,17 @@ def clean_readings(raw: DataFrame, factor: float = 3.0, count_final: bool = True
     """
     raw_rows = raw.count()
     deduped = drop_duplicates(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    from plantline.operators.stats import distinct_estimates
-
     stats = deduped.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in MEASURES],
-        *distinct_estimates(MEASURES),
     ).first()
-    # Later stages keep subsets of these rows, so the estimates bound their distinct values too.
-    distinct = {c: stats[f"_distinct_{c}"] for c in MEASURES}
-    medians = column_medians(deduped, MEASURES, distinct)
+    medians = column_medians(deduped, MEASURES)
     nulls = {c: stats[f"_nulls_{c}"] for c in MEASURES}
     kept = filter_valid(impute_median(deduped, MEASURES, medians))
     fences, rows_before = {}, {}
     for column in IQR_COLUMNS:
         rows_before[column] = kept.count()
-        lo, hi = iqr_fences(kept, column, factor, distinct)
+        lo, hi = iqr_fences(kept, column, factor)
         if lo is None:
             fences[column] = (None, None)
             continue
@@ -242,9 +220,9 @@ def to_staging(df: DataFrame, load_time: Column | None = None) -> DataFrame:
     )
 
 
-def prepare_readings_light(raw: DataFrame) -> DataFrame:
+def prepare_readings_light(raw: DataFrame, load_time: Column | None = None) -> DataFrame:
     """The statistics-free path: keep rows with rpm above 0 and derive columns.
 
     No de-duplication, imputation or outlier removal; repeated rows stay.
     """
-    return to_staging(derive_reading_columns(raw.filter(F.col("rotational_speed_rpm") > 0)))
+    return to_staging(derive_reading_columns(raw.filter(F.col("rotational_speed_rpm") > 0)), load_time)

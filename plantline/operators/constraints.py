@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from plantline.functions.readings import QUALITY_GRADES
 
-RESULT_SCHEMA = "table string, rule string, violations bigint"
-
-
 def _row_rules(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFrame:
     """One row per rule with the count of rows for which the rule's test is true."""
     one = df.agg(*[F.count_if(F.coalesce(test, F.lit(False))).alias(f"r{i}") for i, test in enumerate(rules.values())])
@@ -62,21 +59,18 @@ def check_staging(staging: DataFrame, table: str = "staging.machine_data") -> li
 
 
 def check_star(fact: DataFrame, products: DataFrame, failure_types: DataFrame, conditions: DataFrame, calendar: DataFrame) -> list[DataFrame]:
-    """Not-null, key, uniqueness and reference rules of the five star tables."""
+    """Not-null, uniqueness and reference rules of the five star tables."""
     checks: list[DataFrame] = []
     tables = {
-        "dw.dim_date": (calendar, "date_sk", ["full_date"]),
-        "dw.dim_product": (products, "product_sk", []),
-        "dw.dim_failure_type": (failure_types, "failure_type_sk", ["failure_code"]),
-        "dw.dim_machine_condition": (conditions, "condition_sk", ["condition_code"]),
-        "dw.fact_machine_operations": (fact, "operation_sk", []),
+        "dw.dim_date": (calendar, ["full_date"]),
+        "dw.dim_product": (products, []),
+        "dw.dim_failure_type": (failure_types, ["failure_code"]),
+        "dw.dim_machine_condition": (conditions, ["condition_code"]),
+        "dw.fact_machine_operations": (fact, []),
     }
-    for name, (df, pk, unique_cols) in tables.items():
+    for name, (df, unique_cols) in tables.items():
         rules = _not_null_rules(df, skip=("description",))
-        if name == "dw.dim_product":
-            rules["length:product_id<=20"] = F.length("product_id") > 20
         checks.append(_row_rules(df, name, rules))
-        checks.append(_unique(df, name, [pk], f"primary_key:{pk}"))
         for col in unique_cols:
             checks.append(_unique(df, name, [col], f"unique:{col}"))
     fact_name = "dw.fact_machine_operations"

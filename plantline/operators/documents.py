@@ -69,6 +69,8 @@ def render(docs: DataFrame, fmt: str, as_of: str | None = None) -> DataFrame:
 
 
 def export_documents(docs: DataFrame, path: str, fmt: str, as_of: str | None = None) -> None:
-    """Write every document in ``fmt`` as JSON lines of ``doc_id, format, content``."""
-    render(docs, fmt, as_of).write.mode("overwrite").json(path)
+    """Write every document in ``fmt`` as a text file of its own, in the folder ``<path>/doc_id=<id>``.
 
+    ``path`` must not exist yet.
+    """
+    render(docs, fmt, as_of).select("doc_id", "content").write.partitionBy("doc_id").text(path)

@@ -112,7 +112,7 @@ def class_balance(sets: dict[str, DataFrame], label: str = "label") -> DataFrame
     return out.select("stage", F.col("label").cast("int"), "rows", ratio_of_counts(F.col("rows"), total, 4).alias("share"))
 
 
-def smote(train: DataFrame, k: int = 5, seed: int = 42, label: str = "label", key: str = "record_id", features: str = "features") -> DataFrame:
+def smote(train: DataFrame, k: int = 5, seed: int = 42, label: str = "label", key: str = "record_id", features: str = "features", sources: bool = False) -> DataFrame:
     """Oversample the minority class with interpolated rows until both classes are equal.
 
     Each new row is ``x + u * (y - x)`` for a minority row ``x``, one of its
@@ -121,8 +121,11 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, label: str = "label", ke
     shortfall is spread evenly: every minority row seeds ``shortfall div m``
     new rows and the first ``shortfall mod m`` rows in a seeded order one more.
     Original rows are kept with ``synthetic`` false; new rows have a NULL key.
+    With ``sources`` the keys of ``x`` and ``y`` are added as ``made_from``.
     """
     originals = train.select(F.col(key), F.col(features), F.col(label).cast("int").alias(label), F.lit(False).alias("synthetic"))
+    made_from = [F.lit(None).cast("array<long>").alias("made_from")] if sources else []
+    originals = originals.select("*", *made_from)
     counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
     if len(counts) < 2:
         return originals
@@ -152,6 +155,7 @@ def smote(train: DataFrame, k: int = 5, seed: int = 42, label: str = "label", ke
         F.zip_with(F.col(features), F.col("_y"), lambda a, b: a + F.col("_u") * (b - a)).alias(features),
         F.lit(minority_label).cast("int").alias(label),
         F.lit(True).alias("synthetic"),
+        *([F.array(key, "nb_id").alias("made_from")] if sources else []),
     )
     return originals.unionByName(made)
 

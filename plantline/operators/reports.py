@@ -117,12 +117,13 @@ def failure_distribution(fact: DataFrame, failure_types: DataFrame) -> DataFrame
         ["failure_code", "failure_name", "failure_category", "severity_level"],
     )
     total = F.sum("operations").over(Window.partitionBy())
-    return r.orderBy(F.desc("operations"), "failure_code").select(
+    shared = r.withColumn("pct_of_all", pct_of_counts(F.col("operations"), total))
+    return shared.orderBy(F.desc("operations"), "failure_code").select(
         F.col("failure_name").alias("failure_type"),
         F.col("failure_category").alias("category"),
         F.col("severity_level").alias("severity"),
         F.col("operations").alias("occurrences"),
-        pct_of_counts(F.col("operations"), total).alias("pct_of_all"),
+        "pct_of_all",
         F.round("_avg_wear", 1).alias("avg_tool_wear_min"),
         F.round("_avg_torque", 2).alias("avg_torque_nm"),
     )

@@ -1,20 +1,18 @@
-"""Exact grouped quantiles that scale with group size.
+"""Exact quantiles that scale with the number of rows and with common values.
 
-Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-buffer, so a group holding a third of a large table would have to fit in one
-task's memory.  Here the values are instead numbered in one global sort
-(range partitioned, so a large group is spread over many tasks), each group's
-first number and size come from a grouped count, and the two order
-statistics around ``(n - 1) p`` are fetched by an equi-join on their numbers.
-Nothing larger than one row per group and probability is ever gathered.
+Values are counted first, so a value that fills a third of the table is one
+row.  Running totals over the counts then place the two order statistics
+around ``(n - 1) p`` of each group.  The totals are taken within range
+partitions and shifted by the sums of the partitions before, so no task holds a
+whole group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantline.operators.warehouse import surrogate_keys
+from plantline.session import shared_dir
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probabilities: list[float]) -> DataFrame:
@@ -23,73 +21,40 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probabilities:
     Returns one row per group with a column ``q_<i>`` per probability, the
     value at position ``(n - 1) p`` of the group's sorted values.
     """
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    numbered = surrogate_keys(vals, groups + ["_v"], "_rank")
-    bounds = numbered.groupBy(*groups).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    targets = []
+    spark = df.sparkSession
+    shared_dir(spark)
+    # As fields of a struct, NULL groups equal each other.
+    counts = (
+        df.select(F.struct(F.lit(0).alias("_0"), *groups).alias("_g"), F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy("_g", "_v")
+        .agg(F.count("*").alias("_n"))
+    )
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n, "_g", "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("_g", "_part").agg(F.sum("_n").alias("_sum"))
+    earlier = F.sum("_sum").over(Window.partitionBy("_g").orderBy("_part")) - F.col("_sum")
+    offsets = totals.select("_g", "_part", earlier.alias("_before"), F.sum("_sum").over(Window.partitionBy("_g")).alias("_rows"))
+    within = F.sum("_n").over(Window.partitionBy("_g", "_part").orderBy("_v"))
+    # Sorted from 0, a value takes the places from _from up to, not including, _to.
+    placed = ranged.withColumn("_to", within).join(offsets, ["_g", "_part"]).withColumn("_to", F.col("_to") + F.col("_before"))
+
+    def at(place: F.Column) -> F.Column:
+        return F.max(F.when((place >= F.col("_to") - F.col("_n")) & (place < F.col("_to")), F.col("_v")))
+
+    found = []
     for i, p in enumerate(probabilities):
-        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        targets.append(
-            bounds.select(
-                *groups,
-                F.lit(i).alias("_i"),
-                (F.col("_first") + F.floor(h)).cast("long").alias("_lo"),
-                (F.col("_first") + F.ceil(h)).cast("long").alias("_hi"),
-                (h - F.floor(h)).alias("_frac"),
-            )
-        )
-    want = targets[0]
-    for t in targets[1:]:
-        want = want.unionByName(t)
-    at = numbered.select(F.col("_rank"), F.col("_v"))
-    lo = want.join(at.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo"), "_lo")
-    both = lo.join(at.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi"), "_hi")
-    q = both.select(*groups, "_i", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_q"))
-    pivoted = q.groupBy(*groups).pivot("_i", list(range(len(probabilities)))).agg(F.first("_q"))
-    return pivoted.select(*groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probabilities))])
-
-
-# Distinct values up to which a column's exact percentiles are computed with
-# Spark's in-memory ``percentile`` (a value -> count map merged in one task).
-# Above it, values are ranked by the distributed sort of ``exact_quantiles``.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
-# Relative error of the distinct-count estimate that picks the method.
-DISTINCT_ESTIMATE_ERROR = 0.05
-
-
-def distinct_estimates(cols: list[str]) -> list:
-    """Aggregate expressions estimating each column's distinct values (alias ``_distinct_<col>``)."""
-    return [F.approx_count_distinct(F.col(c), DISTINCT_ESTIMATE_ERROR).alias(f"_distinct_{c}") for c in cols]
-
-
-def exact_percentiles(
-    df: DataFrame, cols: list[str], probabilities: list[float], distinct: dict[str, int] | None = None
-) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated percentiles of each column's non-NULL values.
-
-    One pass estimates each column's distinct values.  Columns with few
-    distinct values (sensor readings of bounded precision) use one in-memory
-    aggregate; columns whose distinct values could exhaust one task's memory
-    are ranked by a range-partitioned sort instead.  Both give the same
-    values.  A column without values gives NULLs.  ``distinct`` may pass
-    estimates already known (from these rows or a superset of them), which
-    saves the estimating pass.
-    """
-    margin = 1.0 + 3 * DISTINCT_ESTIMATE_ERROR
-    if distinct is None or any(c not in distinct for c in cols):
-        row = df.agg(*distinct_estimates(cols)).first()
-        distinct = {c: row[f"_distinct_{c}"] for c in cols}
-    sizes = distinct
-    in_memory = [c for c in cols if sizes[c] * margin <= IN_MEMORY_DISTINCT_LIMIT]
-    out: dict[str, list[float | None]] = {}
-    if in_memory:
-        probs = F.array(*[F.lit(float(p)) for p in probabilities])
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in in_memory]).first()
-        for c in in_memory:
-            out[c] = list(row[c]) if row[c] is not None else [None] * len(probabilities)
-    for c in cols:
-        if c in out:
-            continue
-        found = exact_quantiles(df, [], c, probabilities).first()
-        out[c] = [found[f"q_{i}"] for i in range(len(probabilities))] if found else [None] * len(probabilities)
-    return out
+        place = (F.col("_rows") - 1) * F.lit(float(p))
+        found += [at(F.floor(place)).alias(f"_low{i}"), at(F.ceil(place)).alias(f"_high{i}"), F.max(place - F.floor(place)).alias(f"_share{i}")]
+    quantiles = [
+        (F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * F.col(f"_share{i}")).alias(f"q_{i}") for i in range(len(probabilities))
+    ]
+    return placed.groupBy("_g").agg(*found).select(*[F.col("_g")[g].alias(g) for g in groups], *quantiles)
+
+
+def exact_percentiles(df: DataFrame, cols: list[str], probabilities: list[float]) -> dict[str, list[float | None]]:
+    """Quantiles of each column's non-NULL values; NULLs for a column without values."""
+    stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in cols])).alias("c"))
+    rows = exact_quantiles(stacked.select("c.*"), ["name"], "value", probabilities).collect()
+    found = {r["name"]: [r[f"q_{i}"] for i in range(len(probabilities))] for r in rows}
+    return {c: found.get(c, [None] * len(probabilities)) for c in cols}

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.operators import bom as B
-from plantline.session import fresh_dir
+from plantline.session import content_mark, fresh_dir, stored_once
 from plantline.sources import sinks
 from plantline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+INDEX_PARTS = ("records", "classes", "headers", "scanned", "header_texts")
+#: Up to this many changed files are named in the scan of the cells.
+NAMED_FILES = 1_000
+
 DEFAULT_SEARCH = "bracket"
 DEFAULT_LOOKUP = "VT-"
 DEFAULT_CODES = "A8-2792, VT-084841;QF-905\tA8-2792"
@@ -28,8 +32,16 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def current_index(spark: SparkSession, root: str) -> B.BomIndex:
+    """The index of the latest scan, stored once for each content of the tables and read by every search."""
     files, cells = _tables(spark, root)
-    return B.build_index(B.latest_scan(files), cells)
+
+    def build(folder: str) -> None:
+        index = B.build_index(B.latest_scan(files), cells)
+        for part in INDEX_PARTS:
+            getattr(index, part).write.parquet(f"{folder}/{part}")
+
+    folder = stored_once(spark, "bom-index", [root, content_mark(files), content_mark(cells)], build)
+    return B.BomIndex(*[spark.read.parquet(f"{folder}/{part}") for part in INDEX_PARTS])
 
 
 def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
@@ -89,6 +101,9 @@ def refresh_index(old_records: DataFrame, old_classes: DataFrame, old_texts: Dat
     new_ids = new_manifest.select(*ident, "read_error")
     kept = new_ids.join(old_ids, ident, "left_semi")
     todo = new_manifest.join(old_ids, ident, "left_anti")
+    changed = [r[0] for r in todo.select("file_path").distinct().limit(NAMED_FILES + 1).collect()]
+    if len(changed) <= NAMED_FILES:
+        cells = cells.filter(F.col("file_path").isin(changed))
     fresh = B.build_index(todo, cells)
     kept_versions = kept.select("file_path", "modified_at")
     records = old_records.join(kept_versions, ["file_path", "modified_at"], "left_semi").unionByName(fresh.records)
@@ -120,6 +135,22 @@ def bom_index_refresh(spark: SparkSession, root: str) -> DataFrame:
     return records.drop("modified_at")
 
 
+def bom_where_used(spark: SparkSession, root: str, items: list[str] | None = None) -> DataFrame:
+    """Where each item number is used, with its quantities; all items by default."""
+    return B.where_used(current_index(spark, root).records, items)
+
+
+def bom_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Items added, removed or changed in quantity in each workbook since the scan before the latest."""
+    files, cells = _tables(spark, root)
+    latest = B.latest_scan(files)
+    earlier = files.join(F.broadcast(latest.select("scan_no").distinct().withColumnRenamed("scan_no", "_last")), F.col("scan_no") < F.col("_last"))
+    before = B.latest_scan(earlier.drop("_last"))
+    unread = latest.unionByName(before).filter(F.col("read_error").isNotNull()).select("file_path").distinct()
+    old, new = (B.build_index(scan, cells).records.join(unread, "file_path", "left_anti") for scan in (before, latest))
+    return B.changed_items(old, new)
+
+
 def _records_and_texts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     index = current_index(spark, root)
     return index.records, index.header_texts

@@ -4,26 +4,26 @@ The whole run:
 
 1. Staged readings (full cleaning) become ``(record_id, features, label)``.
 2. A seeded stratified split sends 20% of each class to test.
-3. 10% of each class of the training rows is held out for early stopping,
-   before any oversampling, so no synthetic row is ever validated on.
-4. The remaining training rows are oversampled (SMOTE, exact 5 nearest
-   minority neighbours), then a z-score scaler is fitted on them.
-5. Boosted trees are fitted with early stopping on the held-out rows; the
-   scaler and the model are saved, the model is reloaded, and the reloaded
-   model must reproduce the in-memory scores on the test rows.
-
-Intermediate sets are written to a fresh folder below the shared folder
-named by ``spark.checkpoint.dir``; each step reads them back, which cuts
-lineage and lets a lost executor recompute only from the last written set.
+3. The training rows are oversampled (SMOTE, exact 5 nearest minority
+   neighbours) and a z-score scaler is fitted on them.
+4. 10% of each class of the original training rows is held out for early
+   stopping; synthetic rows made from them take no part in the fit.
+5. Boosted trees are fitted; the scaler and the model are saved, and the
+   reloaded model must reproduce the in-memory scores on the test rows.
+
+Sets and model are stored below the shared folder named by
+``spark.checkpoint.dir`` once for each content of the readings, and every job
+here reads them, so the model is trained once.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ from plantline.operators import explain as X
 from plantline.operators import metrics as K
 from plantline.operators import model as M
 from plantline.plans.failure_warehouse import staged
-from plantline.session import fresh_dir
+from plantline.session import content_mark, fresh_dir, stored_once
+from plantline.sources.tables import read_readings
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +41,10 @@ TEST_FRACTION = 0.2
 VALIDATION_FRACTION = 0.1
 NEIGHBOURS = 5
 FOLDS = 5
-# Boosting settings of the registered jobs: the original configuration with
-# fewer rounds, so a run stays within minutes; early stopping usually ends sooner.
-JOB_PARAMS = M.BoostingParams(max_iter=30)
-# Cross-validation fits a fixed number of rounds in every fold (no early stopping).
-CV_ROUNDS = 20
+# Rounds are a ceiling: early stopping on the held-out rows ends the fit.
+JOB_PARAMS = M.BoostingParams()
+# Cross-validation fits the same fixed number of rounds in every fold.
+CV_ROUNDS = 60
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -53,19 +53,32 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 
 
 @dataclass
-class ModelRun:
+class PreparedSets:
+    """The stored sets of one content of the readings."""
+
     folder: str
     split: DataFrame
-    train: DataFrame
-    test: DataFrame
-    fit_rows: DataFrame
-    validation: DataFrame
     oversampled: DataFrame
-    scaler: SQLTransformer
+    standardized: DataFrame
+
+    @property
+    def train(self) -> DataFrame:
+        return self.split.filter(F.col("set") == "train").drop("set")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.split.filter(F.col("set") == "test").drop("set")
+
+
+@dataclass
+class ModelRun:
+    folder: str
+    sets: PreparedSets
     model: GBTClassificationModel
-    test_scaled: DataFrame
-    scored: DataFrame
-    balance: DataFrame
+
+    @property
+    def test_scaled(self) -> DataFrame:
+        return self.sets.standardized.filter(F.col("set") == "test").select("record_id", "features", "label")
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -73,44 +86,50 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return M.assemble_features(staged(spark, root))
 
 
-def split_rows(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """Feature rows with their ``set`` (train or test), written once."""
-    return _materialise(M.stratified_split(feature_rows(spark, root), TEST_FRACTION, SEED), f"{folder}/split")
+def prepared_sets(spark: SparkSession, root: str) -> PreparedSets:
+    """Split, oversampled and standardised rows, stored once for each content of the readings."""
+
+    def build(folder: str) -> None:
+        split = _materialise(M.stratified_split(feature_rows(spark, root), TEST_FRACTION, SEED), f"{folder}/split")
+        train = split.filter(F.col("set") == "train").drop("set")
+        oversampled = _materialise(M.smote(train, NEIGHBOURS, SEED, sources=True), f"{folder}/oversampled")
+        scaler = M.fit_scaler(oversampled)
+        scaler.write().overwrite().save(f"{folder}/scaler")
+        train_rows = M.standardize(scaler, oversampled).withColumn("set", F.lit("train"))
+        test_rows = M.standardize(scaler, split.filter(F.col("set") == "test")).withColumn("made_from", F.lit(None).cast("array<long>"))
+        columns = ["record_id", "set", "features", "label", "made_from"]
+        _materialise(train_rows.select(columns).unionByName(test_rows.select(columns)), f"{folder}/standardized")
+
+    identity = [root, content_mark(read_readings(spark, root)), f"{SEED} {TEST_FRACTION} {NEIGHBOURS}"]
+    folder = stored_once(spark, "model-sets", identity, build)
+    return PreparedSets(folder, *[spark.read.parquet(f"{folder}/{name}") for name in ("split", "oversampled", "standardized")])
+
+
+def fitting_rows(sets: PreparedSets) -> DataFrame:
+    """Standardised training rows with ``is_validation``, without synthetic rows made from validation rows."""
+    held = M.stratified_split(sets.train, VALIDATION_FRACTION, SEED + 1).filter(F.col("set") == "test").select("record_id")
+    rows = sets.standardized.filter(F.col("set") == "train").select("record_id", "features", "label", "made_from")
+    validated = rows.join(held.withColumn("is_validation", F.lit(True)), "record_id", "left")
+    for i in (0, 1):
+        validated = validated.withColumn("_source", F.col("made_from")[i]).join(held.withColumnRenamed("record_id", "_source"), "_source", "left_anti")
+    return validated.select("features", "label", F.coalesce("is_validation", F.lit(False)).alias("is_validation"))
 
 
 def run_failure_model(spark: SparkSession, root: str, params: M.BoostingParams = JOB_PARAMS) -> ModelRun:
-    """Prepare, oversample, scale, train, save, reload and score the test rows."""
-    folder = fresh_dir(spark, "failure-model")
-    split = split_rows(spark, root, folder)
-    train = split.filter(F.col("set") == "train").drop("set")
-    test = split.filter(F.col("set") == "test").drop("set")
-    held = _materialise(M.stratified_split(train, VALIDATION_FRACTION, SEED + 1), f"{folder}/held_out")
-    fit_rows = held.filter(F.col("set") == "train").drop("set")
-    validation = held.filter(F.col("set") == "test").drop("set")
-    oversampled = _materialise(M.smote(fit_rows, NEIGHBOURS, SEED), f"{folder}/oversampled")
-    balance = _materialise(
-        M.class_balance({"all": split, "train": fit_rows, "validation": validation, "test": test, "train_oversampled": oversampled}),
-        f"{folder}/class_balance",
-    )
-    for row in balance.orderBy("stage", "label").collect():
-        log.info("class balance %s label=%d rows=%d share=%s", row["stage"], row["label"], row["rows"], row["share"])
+    """The saved model of the readings and settings; trained, saved and checked if there is none yet."""
+    sets = prepared_sets(spark, root)
 
-    scaler = M.fit_scaler(oversampled)
-    scaler.write().overwrite().save(f"{folder}/scaler")
-    training = M.standardize(scaler, oversampled).select("features", "label", F.lit(False).alias("is_validation")).unionByName(
-        M.standardize(scaler, validation).select("features", "label", F.lit(True).alias("is_validation"))
-    )
-    model = M.train_failure_model(training, params)
-    model.write().overwrite().save(f"{folder}/model")
+    def build(folder: str) -> None:
+        model = M.train_failure_model(_materialise(fitting_rows(sets), f"{folder}/fitting_rows"), params)
+        model.write().overwrite().save(f"{folder}/model")
+        test = ModelRun(folder, sets, model).test_scaled
+        again = M.score(GBTClassificationModel.load(f"{folder}/model"), test).select("record_id", F.col("probability").alias("_p"))
+        differing = M.score(model, test).join(again, "record_id").filter(F.col("probability") != F.col("_p")).count()
+        if differing:
+            raise RuntimeError(f"reloaded model scores {differing} test rows differently")
 
-    test_scaled = _materialise(M.standardize(scaler, test), f"{folder}/test_scaled")
-    reloaded = GBTClassificationModel.load(f"{folder}/model")
-    scored = _materialise(M.score(reloaded, test_scaled), f"{folder}/scored")
-    in_memory = M.score(model, test_scaled).select("record_id", F.col("probability").alias("_p"))
-    differing = scored.join(in_memory, "record_id").filter(F.col("probability") != F.col("_p")).count()
-    if differing:
-        raise RuntimeError(f"reloaded model scores {differing} test rows differently")
-    return ModelRun(folder, split, train, test, fit_rows, validation, oversampled, scaler, model, test_scaled, scored, balance)
+    folder = stored_once(spark, "failure-model", [sets.folder, repr(params)], build)
+    return ModelRun(folder, sets, GBTClassificationModel.load(f"{folder}/model"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -123,89 +142,72 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded 80/20 split per class: ``(record_id, label, set)``."""
-    return split_rows(spark, root, fresh_dir(spark, "split")).select("record_id", "label", "set")
+    return prepared_sets(spark, root).split.select("record_id", "label", "set")
 
 
 def smote(spark: SparkSession, root: str) -> DataFrame:
     """The training rows of the split with synthetic minority rows added until classes are equal."""
-    split = split_rows(spark, root, fresh_dir(spark, "split"))
-    return M.smote(split.filter(F.col("set") == "train").drop("set"), NEIGHBOURS, SEED)
+    return prepared_sets(spark, root).oversampled.drop("made_from")
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Class counts and shares of all rows, the train and test sets and the oversampled training rows."""
-    folder = fresh_dir(spark, "balance")
-    split = split_rows(spark, root, folder)
-    train = split.filter(F.col("set") == "train").drop("set")
-    oversampled = _materialise(M.smote(train, NEIGHBOURS, SEED), f"{folder}/oversampled")
-    return M.class_balance(
-        {"all": split, "train": train, "test": split.filter(F.col("set") == "test"), "train_oversampled": oversampled}
-    )
+    sets = prepared_sets(spark, root)
+    return M.class_balance({"all": sets.split, "train": sets.train, "test": sets.test, "train_oversampled": sets.oversampled})
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
     """Oversampled training rows and test rows, z-scored with statistics of the former."""
-    folder = fresh_dir(spark, "standardize")
-    split = split_rows(spark, root, folder)
-    train = split.filter(F.col("set") == "train").drop("set")
-    oversampled = _materialise(M.smote(train, NEIGHBOURS, SEED), f"{folder}/oversampled")
-    scaler = M.fit_scaler(oversampled)
-    return (
-        M.standardize(scaler, oversampled)
-        .select("record_id", F.lit("train").alias("set"), "features", "label")
-        .unionByName(M.standardize(scaler, split.filter(F.col("set") == "test")).select("record_id", F.lit("test").alias("set"), "features", "label"))
-    )
+    return prepared_sets(spark, root).standardized.drop("made_from")
 
 
 def failure_model_training(spark: SparkSession, root: str) -> DataFrame:
     """The whole training run; returns the scored test rows."""
-    return run_failure_model(spark, root).scored
+    run = run_failure_model(spark, root)
+    return M.score(run.model, run.test_scaled)
 
 
 def train_failure_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the model; returns one row describing the fitted ensemble and where it was saved."""
     run = run_failure_model(spark, root)
-    counts = run.oversampled.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    held = run.validation.count()
+    rows = spark.read.parquet(f"{run.folder}/fitting_rows").groupBy().agg(F.count_if(~F.col("is_validation")), F.count_if("is_validation")).first()
     return spark.createDataFrame(
-        [(run.folder + "/model", run.model.getNumTrees, JOB_PARAMS.max_depth, JOB_PARAMS.step_size, int(counts), int(held))],
+        [(run.folder + "/model", run.model.getNumTrees, JOB_PARAMS.max_depth, JOB_PARAMS.step_size, *rows)],
         "model_path string, trees int, max_depth int, step_size double, training_rows bigint, validation_rows bigint",
     )
 
 
 def score(spark: SparkSession, root: str) -> DataFrame:
-    """Score the standardised training and test rows with the saved, reloaded model."""
+    """Score every standardised row, training and test, with the saved model."""
     run = run_failure_model(spark, root)
-    model = GBTClassificationModel.load(f"{run.folder}/model")
-    train_scaled = M.standardize(run.scaler, run.oversampled).select("record_id", "features", "label")
-    return M.score(model, train_scaled.unionByName(run.test_scaled.select("record_id", "features", "label")))
+    return M.score(run.model, run.sets.standardized)
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per-class report of the test rows."""
-    return K.classification_report(run_failure_model(spark, root).scored)
+    """Per-class report of all scored rows."""
+    return K.classification_report(score(spark, root))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Confusion cells of the test rows."""
-    return K.confusion_matrix(run_failure_model(spark, root).scored)
+    """Confusion cells of all scored rows."""
+    return K.confusion_matrix(score(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    """ROC area of the test rows."""
-    return K.roc_auc(run_failure_model(spark, root).scored)
+    """ROC area of all scored rows."""
+    return K.roc_auc(score(spark, root))
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
-    """ROC points of the test rows."""
-    return K.roc_curve(run_failure_model(spark, root).scored)
+    """ROC points of all scored rows."""
+    return K.roc_curve(score(spark, root))
 
 
 def failure_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """Metrics of the test rows in long form; the ROC points are written beside the model."""
-    run = run_failure_model(spark, root)
-    K.roc_curve(run.scored).write.mode("overwrite").parquet(f"{run.folder}/roc_points")
-    return K.evaluation_table(run.scored)
+    """Metrics of the test rows in long form; the ROC points are written to a folder of their own."""
+    scored = failure_model_training(spark, root)
+    K.roc_curve(scored).write.parquet(f"{fresh_dir(spark, 'evaluation')}/roc_points")
+    return K.evaluation_table(scored)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +218,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 def shapley_values(spark: SparkSession, root: str) -> DataFrame:
     """Per test row and feature, its contribution to the margin, with the features' rank by mean absolute contribution."""
     run = run_failure_model(spark, root)
-    per_row = _materialise(X.shapley_contributions(run.model, run.test_scaled, len(M.FEATURES)), f"{run.folder}/shapley")
+    per_row = _materialise(X.shapley_contributions(run.model, run.test_scaled, len(M.FEATURES)), f"{fresh_dir(spark, 'shapley')}/rows")
     ranking = X.mean_abs_contributions(per_row, M.FEATURES)
     from pyspark.sql.window import Window
 
@@ -229,7 +231,7 @@ def shapley_values(spark: SparkSession, root: str) -> DataFrame:
 def failure_model_explain(spark: SparkSession, root: str) -> DataFrame:
     """Per feature: normalised gain importance and mean absolute contribution, ranked by the latter."""
     run = run_failure_model(spark, root)
-    per_row = _materialise(X.shapley_contributions(run.model, run.test_scaled, len(M.FEATURES)), f"{run.folder}/shapley")
+    per_row = _materialise(X.shapley_contributions(run.model, run.test_scaled, len(M.FEATURES)), f"{fresh_dir(spark, 'shapley')}/rows")
     from pyspark.sql.window import Window
 
     summary = M.feature_importance(run.model).select("feature", "importance").join(
@@ -241,16 +243,18 @@ def failure_model_explain(spark: SparkSession, root: str) -> DataFrame:
 def failure_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """Stratified 5-fold ROC AUC on the training rows without oversampling; fold 0 holds mean and population std."""
     folder = fresh_dir(spark, "cross-validation")
-    split = split_rows(spark, root, folder)
-    train = split.filter(F.col("set") == "train").drop("set")
+    train = prepared_sets(spark, root).train
     folds = _materialise(M.stratified_folds(train, FOLDS, SEED), f"{folder}/folds")
     params = M.BoostingParams(max_iter=CV_ROUNDS)
-    results = []
-    for fold in range(1, FOLDS + 1):
+
+    def evaluate(fold: int) -> tuple[int, int, float | None]:
         model = M.train_failure_model(folds.filter(F.col("fold") != fold), params, validation=None)
-        held = folds.filter(F.col("fold") == fold)
-        auc = K.roc_auc(M.score(model, held)).first()
-        results.append((fold, int(auc["positives"] + auc["negatives"]), auc["auc"]))
+        auc = K.roc_auc(M.score(model, folds.filter(F.col("fold") == fold))).first()
+        return fold, int(auc["positives"] + auc["negatives"]), auc["auc"]
+
+    # The folds are independent; side by side they fill the cluster between boosting rounds.
+    with ThreadPool(FOLDS) as pool:
+        results = pool.map(inheritable_thread_target(spark)(evaluate), range(1, FOLDS + 1))
     aucs = [r[2] for r in results if r[2] is not None]
     mean = sum(aucs) / len(aucs) if aucs else None
     std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None

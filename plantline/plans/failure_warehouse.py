@@ -4,12 +4,13 @@ Each job takes a ``SparkSession`` and the folder holding the input tables
 (``<root>/<table>.parquet``) and returns a ``DataFrame``.  Jobs that publish
 tables write below the shared folder named by ``spark.checkpoint.dir``:
 warehouse loads go to a folder derived from the input folder, so a rerun on
-the same input replaces its tables; intermediate results of read-only
-reports go to a fresh folder per run.
+the same input replaces its tables.  Reports share one stored staging table
+for as long as the readings stay the same.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from plantline.operators import clean as C
 from plantline.operators import reports as O
 from plantline.operators import warehouse as W
-from plantline.session import fresh_dir, stable_dir
+from plantline.session import content_mark, fresh_dir, stable_dir, stored_once
 from plantline.sources import sinks
 from plantline.sources.tables import read_readings
 
@@ -30,11 +31,11 @@ STAGING_DB = "staging"
 WAREHOUSE_DB = "dw"
 
 TABLE_COMMENTS = {
-    "dim_date": "Date dimension table for temporal analysis",
-    "dim_product": "Product dimension: quality grades and product codes",
-    "dim_failure_type": "Failure type dimension: codes, names, and severity",
-    "dim_machine_condition": "Machine health condition dimension for maintenance decisions",
-    "fact_machine_operations": "Central fact table: one row per manufacturing operation / cycle",
+    "dim_date": "Days of the reporting year",
+    "dim_product": "Products with their quality grade",
+    "dim_failure_type": "Failure modes by code",
+    "dim_machine_condition": "Tool wear bands and what to do in each",
+    "fact_machine_operations": "One row per machine operation that resolved all its keys",
 }
 
 
@@ -59,7 +60,7 @@ def stage_readings(spark: SparkSession, raw: DataFrame, out_dir: str, write_clea
         location = f"{out_dir}/staging/machine_data"
         if catalog:
             sinks.create_database(spark, STAGING_DB, f"{out_dir}/staging")
-            stored = sinks.save_table(staging, STAGING_DB, "machine_data", location, "overwrite")
+            stored = sinks.replace_table(staging, STAGING_DB, "machine_data", location)
         else:
             stored = sinks.write_parquet(staging, location)
         if write_cleaned_csv:
@@ -70,10 +71,11 @@ def stage_readings(spark: SparkSession, raw: DataFrame, out_dir: str, write_clea
 
 
 def append_light_staging(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Append rows of the statistics-free path to staging; never truncates."""
-    rows = C.prepare_readings_light(raw)
+    """Append rows of the statistics-free path to the staging table; returns those rows."""
+    rows = C.prepare_readings_light(raw, F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()))
     sinks.create_database(spark, STAGING_DB, f"{out_dir}/staging")
-    return sinks.save_table(rows, STAGING_DB, "machine_data_light", f"{out_dir}/staging/machine_data_light", "append")
+    sinks.append_table(rows, STAGING_DB, "machine_data", f"{out_dir}/staging/machine_data")
+    return rows
 
 
 @dataclass
@@ -92,8 +94,8 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, out_dir: str, seed:
     sinks.create_database(spark, WAREHOUSE_DB, f"{out_dir}/dw", "Star schema of machine operations")
     stored = {}
     for name, df in star.tables().items():
-        stored[name] = sinks.save_table(df, WAREHOUSE_DB, name, f"{out_dir}/dw/{name}", "overwrite", TABLE_COMMENTS[name])
-    rejected = sinks.save_table(star.rejected, WAREHOUSE_DB, "rejected_rows", f"{out_dir}/dw/rejected_rows", "overwrite")
+        stored[name] = sinks.replace_table(df, WAREHOUSE_DB, name, f"{out_dir}/dw/{name}", TABLE_COMMENTS[name])
+    rejected = sinks.replace_table(star.rejected, WAREHOUSE_DB, "rejected_rows", f"{out_dir}/dw/rejected_rows")
     n_rejected = rejected.count()
     log.info("warehouse load: %d rows dropped for an unresolved key", n_rejected)
     loaded = W.Star(
@@ -108,14 +110,17 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, out_dir: str, seed:
 
 
 def staged(spark: SparkSession, root: str) -> DataFrame:
-    """Staging rows of the full cleaning, written to a fresh folder."""
-    out = fresh_dir(spark, "staging")
-    return stage_readings(spark, read_readings(spark, root), out, write_cleaned_csv=False, catalog=False).staging
+    """Staging rows of the full cleaning, stored once for each content of the readings."""
+    raw = read_readings(spark, root)
+    folder = stored_once(
+        spark, "staging", [root, content_mark(raw)], lambda out: stage_readings(spark, raw, out, write_cleaned_csv=False, catalog=False)
+    )
+    return spark.read.parquet(f"{folder}/staging/machine_data")
 
 
-def star_from(spark: SparkSession, root: str) -> W.Star:
+def star_from(spark: SparkSession, root: str, numbered: bool = False) -> W.Star:
     """The star schema of the input readings, built without publishing it."""
-    return W.build_star(staged(spark, root))
+    return W.build_star(staged(spark, root), numbered=numbered)
 
 
 # ---------------------------------------------------------------- jobs
@@ -132,10 +137,7 @@ def readings_light_staging(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the rows appended by this run.
     """
-    out = fresh_dir(spark, "light-staging")
-    rows = C.prepare_readings_light(read_readings(spark, root))
-    sinks.create_database(spark, STAGING_DB, f"{out}/staging")
-    return sinks.save_table(rows, STAGING_DB, "machine_data_light", f"{out}/staging/machine_data_light", "append")
+    return append_light_staging(spark, read_readings(spark, root), stable_dir(spark, "warehouse", root))
 
 
 def build_star_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -180,13 +182,6 @@ def warehouse_reports(star: W.Star) -> dict[str, DataFrame]:
     }
 
 
-REPORT_ORDER = {
-    "failure_rate_by_quality": [],
-    "monthly_failure_trend": ["year", "month"],
-    "failure_distribution": [],
-    "failure_rate_by_condition": [],
-}
-
 REPORT_SCHEMAS = {
     "failure_rate_by_quality": "product_quality string, total_operations bigint, total_failures bigint, failure_rate_pct double, avg_torque_nm double, avg_tool_wear_min double",
     "monthly_failure_trend": "year smallint, month smallint, month_name string, operations bigint, failures bigint, failure_rate_pct double",
@@ -214,7 +209,7 @@ def export_reports(star: W.Star, out_dir: str) -> DataFrame:
 
 def _write_sorted_report(frame: DataFrame, path: str, headers: list[str]) -> None:
     body = frame.drop("_order")
-    fields = [sinks._csv_field(F.col(f"`{f.name}`"), f.dataType) for f in body.schema.fields]
+    fields = [sinks.csv_field(F.col(f"`{f.name}`"), f.dataType) for f in body.schema.fields]
     lines = frame.select(F.col("_order"), F.concat_ws(",", *fields).alias("value"))
     head = frame.sparkSession.createDataFrame([(-1, ",".join(headers))], "_order long, value string")
     head.unionByName(lines).repartition(1).sortWithinPartitions("_order").select("value").write.mode("overwrite").text(path)
@@ -277,7 +272,7 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """The fact with its dimension attributes, one row per fact row."""
-    s = star_from(spark, root)
+    s = star_from(spark, root, numbered=True)
     return W.star_join(s.fact, s.products, s.failure_types, s.conditions, s.calendar)
 
 

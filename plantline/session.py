@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOCAL_DEFAULTS = {
     "spark.driver.memory": "8g",
@@ -76,3 +78,26 @@ def stable_dir(spark: SparkSession, name: str, *identity: str) -> str:
     """
     digest = hashlib.sha1("\x1f".join(identity).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/plantline/{name}-{digest}"
+
+
+def content_mark(df: DataFrame) -> str:
+    """A short mark of a table's rows, whatever their order: equal rows give equal marks."""
+    n, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{n}-{total}"
+
+
+def stored_once(spark: SparkSession, name: str, identity: list[str], build: Callable[[str], None]) -> str:
+    """The folder of a result that is built only if no earlier run left it.
+
+    ``build`` fills a new folder, which is then renamed to a name derived from
+    ``identity``.  A build that fails is never taken for a result, and of two
+    runs at once the first to finish provides it.
+    """
+    final = spark._jvm.org.apache.hadoop.fs.Path(stable_dir(spark, name, *identity))
+    files = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(final):
+        fresh = fresh_dir(spark, name)
+        build(fresh)
+        if files.exists(final) or not files.rename(spark._jvm.org.apache.hadoop.fs.Path(fresh), final):
+            return fresh
+    return final.toString()

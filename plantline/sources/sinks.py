@@ -6,7 +6,7 @@ results (a handful of aggregated rows) are written as a single file.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,35 +25,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def _csv_field(c: F.Column, data_type: T.DataType) -> F.Column:
+def csv_field(c: F.Column, data_type: T.DataType) -> F.Column:
     """One CSV field: text quoted with doubled inner quotes, numbers bare."""
     if isinstance(data_type, T.StringType):
         return F.when(c.isNull(), F.lit("")).otherwise(F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')))
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def write_report_csv(df: DataFrame, path: str, headers: Sequence[str], order: Sequence[F.Column]) -> None:
-    """Write a small report as one CSV file with the given header line.
-
-    Text values are quoted and numbers are written bare.  The report is
-    sorted by ``order`` and written by one task, so use this only for
-    aggregated results whose size does not grow with the input.
-    """
-    if len(headers) != len(df.columns):
-        raise ValueError("one header per column is required")
-    fields = [_csv_field(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
-    header_line = ",".join(headers)
-    lines = df.select(F.lit(1).alias("_part"), *order, F.concat_ws(",", *fields).alias("value"))
-    order_names = lines.columns[1:-1]
-    head = df.sparkSession.createDataFrame([(0, header_line)], "_part int, value string")
-    for i, name in enumerate(order_names):
-        head = head.withColumn(name, F.lit(None).cast(lines.schema[i + 1].dataType))
-    head = head.select(*lines.columns)
-    both = head.unionByName(lines)
-    sort_cols = [F.col("_part")] + [F.col(f"`{n}`") for n in order_names]
-    both.repartition(1).sortWithinPartitions(*sort_cols).select("value").write.mode("overwrite").text(path)
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write Parquet and return a fresh read of it (a lineage cut)."""
     df.write.mode(mode).parquet(path)
@@ -69,20 +47,39 @@ def create_database(spark: SparkSession, name: str, location: str, comment: str
     spark.sql(ddl)
 
 
-def save_table(df: DataFrame, database: str, table: str, location: str, mode: str = "overwrite", comment: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet catalog table stored at ``location``.
+def replace_table(df: DataFrame, database: str, table: str, location: str, comment: str | None = None) -> DataFrame:
+    """Store ``df`` as a new version of a Parquet catalog table, then switch the table to it.
 
-    ``overwrite`` replaces the table and its files; ``append`` adds files and
-    never truncates.  A write error fails the call.  Returns a fresh read of
-    the stored table.
+    Each version has a folder of its own below ``location``, so results that
+    still read an earlier version stay valid, and a load that fails part-way
+    leaves the table as it was.  Returns a read of the new version.
     """
     spark = df.sparkSession
     full = f"`{database}`.`{table}`"
-    if mode == "append" and spark.catalog.tableExists(f"{database}.{table}"):
-        df.write.mode("append").format("parquet").option("path", location).saveAsTable(full)
+    version = f"{location}/version-{uuid.uuid4().hex[:12]}"
+    stored = write_parquet(df, version, "errorifexists")
+    if spark.catalog.tableExists(f"{database}.{table}") and spark.table(f"{database}.{table}").schema == stored.schema:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
     else:
-        df.write.mode(mode).format("parquet").option("path", location).saveAsTable(full)
+        spark.sql(f"DROP TABLE IF EXISTS {full}")  # an external table: its files stay
+        spark.catalog.createTable(f"{database}.{table}", path=version, source="parquet")
     if comment:
         spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('comment' = '" + comment.replace("'", "''") + "')")
     spark.catalog.refreshTable(f"{database}.{table}")
-    return spark.read.parquet(location)
+    return stored
+
+
+def append_table(df: DataFrame, database: str, table: str, location: str, columns: dict[str, str] | None = None) -> None:
+    """Append rows to a catalog table, which is created on the first call.
+
+    ``columns`` maps names of ``df`` to names of the table; others keep theirs.
+    Columns are matched by name and stored rows are never touched.
+    """
+    spark = df.sparkSession
+    rows = df.withColumnsRenamed(columns or {})
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        replace_table(rows.limit(0), database, table, location)
+    stored = spark.table(f"{database}.{table}").columns
+    if set(stored) != set(rows.columns):
+        raise ValueError(f"columns {sorted(rows.columns)} do not match those of {database}.{table}: {sorted(stored)}")
+    rows.select(*stored).write.insertInto(f"{database}.{table}")

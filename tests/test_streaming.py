@@ -79,3 +79,16 @@ def test_window_stream_resumes_and_equals_batch(spark, tmp_path):
     assert emitted.count() == emitted.select("stop", "window_start").distinct().count() > 0
     s1_first = batch.filter((F.col("stop") == "S1") & (F.col("window_start") == base)).first()
     assert s1_first["samples"] == 3  # minutes 7 and 14 plus the late sample at minute 2
+
+
+def test_quarantine_counts_survive_restarts_and_repeated_batches(spark, tmp_path):
+    source, counts, checkpoint = (str(tmp_path / name) for name in ("source", "counts", "ck"))
+    _write(spark, [_reading(1), _reading(2, air=None), _reading(3, rpm=0), _reading(3, rpm=0)], source)
+    I.start_quarantine_counts(spark, source, counts, checkpoint).awaitTermination()
+    _write(spark, [_reading(4, torque=-1.0), _reading(5, air=float("nan")), _reading(6)], source)
+    I.start_quarantine_counts(spark, source, counts, checkpoint).awaitTermination()
+    table = spark.read.parquet(counts)
+    want = {"missing": 2, "air_temp": 0, "process_temp": 0, "rpm": 2, "torque": 1, "tool_wear": 0}
+    assert {r.rule: r.held_back for r in I.quarantine_totals(table).collect()} == want
+    # A micro-batch that ran twice before it was committed has written its rows twice.
+    assert {r.rule: r.held_back for r in I.quarantine_totals(table.unionByName(table)).collect()} == want
