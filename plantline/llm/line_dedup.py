@@ -14,11 +14,16 @@ names, which needs neither a global sort nor a task that holds an interval.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantline.llm.storage import stored
+
 #: White space between words.
-SPACE = r"[\x20\x09-\x0D]+"
+SPACES = " \t\n\x0b\x0c\r"
 
 
 def _block(a: Column, b: Column, words: Column, line: Column) -> Column:
@@ -27,15 +32,14 @@ def _block(a: Column, b: Column, words: Column, line: Column) -> Column:
 
 def named_blocks(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id``, the ``lines`` that hold words, and the ``blocks`` of each doubling, longest first."""
-    text = F.coalesce("text", F.lit(""))
+    trimmed = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
 
     def line_id(line: Column, i: Column) -> Column:
-        trimmed = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-        words = F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SPACE)))
-        return _block(F.xxhash64(trimmed), F.xxhash64(F.lit(1), trimmed), words, i)
+        unusual = reduce(or_, [F.contains(line, F.lit(c)) for c in ("  ", *SPACES[1:])])
+        words = F.when(line == "", 0).when(unusual, F.size(F.split(line, f"[{SPACES}]+"))).otherwise(F.size(F.split(line, " ")))
+        return _block(F.xxhash64(line), F.xxhash64(F.lit(1), line), words, i)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.transform(F.split(text, "\n"), line_id).alias("lines"))
-    rows = rows.select("doc_id", F.filter("lines", lambda x: x["words"] > 0).alias("l0"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.filter(F.transform(trimmed, line_id), lambda x: x["words"] > 0).alias("l0"))
     levels = max(1, (min_words - 1).bit_length())
     for k in range(1, levels):
         half, previous = 1 << (k - 1), F.col(f"l{k - 1}")
@@ -82,10 +86,11 @@ def _run(i: Column, min_words: int, forwards: bool) -> Column:
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """``doc_id`` and its ``removed`` line ranges (``first``, ``last``, from 0), for documents with repeats."""
-    runs = named_blocks(docs, min_words).where("size(lines) > 0")
-    places = F.sequence(F.lit(0), F.size("lines") - 1)
-    both = F.concat(*[F.transform(places, lambda i: _run(i, min_words, f)) for f in (True, False)])
-    runs = runs.select("doc_id", F.explode(F.filter(both, lambda r: r["last"].isNotNull())).alias("r")).select("doc_id", "r.*")
+    runs = named_blocks(docs, min_words)
+    both = F.concat(
+        F.transform("lines", lambda _, i: _run(i, min_words, forwards=True)), F.transform("lines", lambda _, i: _run(i, min_words, forwards=False))
+    )
+    runs = stored(runs.select("doc_id", F.explode(both).alias("r")).select("doc_id", "r.*").where("last is not null"), "line-runs")
 
     intervals = (
         runs.groupBy("a", "b")
