@@ -45,7 +45,7 @@ FEATURES = [
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Boosted-tree settings; the defaults follow the original model's configuration."""
+    """Boosted-tree settings; the defaults suit tens of thousands of readings and more."""
 
     max_iter: int = 300
     max_depth: int = 5
