@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantline.functions.rounding import pct_of_counts, round_half_up
+from plantline.operators.stats import exact_percentiles
 
 
 def overview(df: DataFrame) -> DataFrame:
@@ -62,10 +63,10 @@ def describe(df: DataFrame, cols: list[str], digits: int = 2) -> DataFrame:
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
     one = df.agg(*aggs)
+    quartiles = exact_percentiles(df, cols, [0.25, 0.5, 0.75])
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -73,9 +74,7 @@ def describe(df: DataFrame, cols: list[str], digits: int = 2) -> DataFrame:
             F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__std").alias("std"),
             F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("p25"),
-            F.col(f"{c}__q")[1].alias("p50"),
-            F.col(f"{c}__q")[2].alias("p75"),
+            *[F.lit(q).cast("double").alias(name) for q, name in zip(quartiles[c], ("p25", "p50", "p75"))],
             F.col(f"{c}__max").alias("max"),
         )
         for c in cols
@@ -92,18 +91,17 @@ def describe(df: DataFrame, cols: list[str], digits: int = 2) -> DataFrame:
 def value_counts(df: DataFrame, column: str, group: str | None = None, digits: int = 2) -> DataFrame:
     """Counts and percentages of ``column`` values within each group; NULLs excluded.
 
-    The group totals come from a window over the already aggregated counts.
+    The group totals are summed from the counts and joined back.
     """
-    from pyspark.sql.window import Window
-
     g = F.col(group).cast("string") if group else F.lit(None).cast("string")
     counted = (
         df.filter(F.col(column).isNotNull())
         .groupBy(g.alias("group"), F.col(column).cast("string").alias("value"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    total = F.sum("count").over(Window.partitionBy("group"))
-    return counted.select("group", "value", "count", pct_of_counts(F.col("count"), total, digits).alias("percent"))
+    totals = counted.groupBy(F.col("group").alias("_group")).agg(F.sum("count").alias("_total"))
+    shares = counted.join(totals, F.col("group").eqNullSafe(F.col("_group")))
+    return shares.select("group", "value", "count", pct_of_counts("count", "_total", digits).alias("percent"))
 
 
 def _pearson(x: F.Column, y: F.Column) -> F.Column:
