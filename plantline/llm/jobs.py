@@ -11,7 +11,7 @@ from plantline.llm.line_dedup import remove_repeated_lines
 from plantline.llm.near_dedup import near_duplicates
 from plantline.llm.nearest import nearest_vectors
 from plantline.llm.packing import pack_documents
-from plantline.llm.sentencepiece_lattice import decode, encode
+from plantline.llm.sentencepieces import decode, encode
 from plantline.llm.sharding import assign_shards
 from plantline.llm.token_counts import count_tokens
 from plantline.llm.url_rules import judge_urls

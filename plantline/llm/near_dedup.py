@@ -8,8 +8,9 @@ may reach the threshold are compared on their full sets.
 
 Only connectivity matters, so large groups are not expanded into pairs.  The
 members of a bucket are first compared with one leader each; groups that hold
-together become one component.  Pairs between different components of a bucket
-are then compared one by one, which completes the search.
+together become one component.  What is left between different components of a
+bucket is then compared completely: pair by pair in small buckets, in blocks of
+whole sets in large ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantline.llm.components import components
+from plantline.llm.dense_groups import links_in_blocks
 from plantline.llm.shingles import shingle_sets
 from plantline.llm.storage import cut, stored
 
@@ -31,9 +33,11 @@ BANDS = REGISTERS // PER_BAND
 #: Two different minima share a register with this chance.
 COLLISION = 2.0**-MANTISSA_BITS / 3
 #: Pairs are dropped before the full comparison if the estimate is this many deviations too low.
-DEVIATIONS = 6
-#: Leader rounds go on while more pairs than this, per document, are open.
+DEVIATIONS = 5
+#: Leader rounds go on while more pairs than this, per document, are open and each round settles at least half.
 OPEN_PAIRS = 2
+#: Larger buckets are compared in blocks instead of pair by pair.
+PAIRED = 32
 #: Up to this many candidate ids (about 50 bytes each) are broadcast; beyond it Spark shuffles.
 BROADCAST_IDS = 1_000_000
 
@@ -89,18 +93,21 @@ def _equal_registers(a: Column, b: Column) -> Column:
     return sum(same[1:], same[0])
 
 
+def _may_reach(a: Column, b: Column, smaller: Column, percent: int) -> Column:
+    """Whether the similarity estimated from two sketches lies near the threshold or above it."""
+    t = percent / 100
+    estimate = (_equal_registers(a, b) / REGISTERS - COLLISION) / (1 - COLLISION)
+    return estimate >= t - DEVIATIONS * F.sqrt(t * (1 - t) * (1 / REGISTERS + 1 / smaller))
+
+
 def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``u``, ``v`` whose full sets have at least ``percent`` % of their union in common."""
-    t = percent / 100
 
     def side(table: DataFrame, key: str) -> DataFrame:
         return table.select(F.col("id").alias(key), *[F.col(c).alias(f"{key}_{c}") for c in table.columns if c != "id"])
 
-    estimate = (_equal_registers(F.col("u_sketch"), F.col("v_sketch")) / REGISTERS - COLLISION) / (1 - COLLISION)
-    spread = F.sqrt(t * (1 - t) * (1 / REGISTERS + 1 / F.least("u_n_shingles", "v_n_shingles")))
-    possible = (
-        pairs.join(side(sketches, "u"), "u").join(side(sketches, "v"), "v").where(estimate >= t - DEVIATIONS * spread).select("u", "v")
-    )
+    similar = _may_reach(F.col("u_sketch"), F.col("v_sketch"), F.least("u_n_shingles", "v_n_shingles"), percent)
+    possible = pairs.join(side(sketches, "u"), "u").join(side(sketches, "v"), "v").where(similar).select("u", "v")
     common = F.size(F.array_intersect("u_shingles", "v_shingles"))
     union = F.size("u_shingles") + F.size("v_shingles") - F.col("common")
     both = possible.join(side(sets, "u"), "u").join(side(sets, "v"), "v").withColumn("common", common)
@@ -139,36 +146,38 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     if candidates.count() <= BROADCAST_IDS:
         candidates = F.broadcast(candidates)
     sets = stored(full_sets(texts.join(candidates, "doc_id", "left_semi"), width), "shingle-sets")
+    members = cut(with_common_shingles(members, sets, percent))
 
-    links = None
+    joined = None
     total, open_before, turn = classes.count(), None, 0
     while True:
         sizes = members.groupBy("bucket", "component").count()
         per_bucket = sizes.groupBy("bucket").agg(
             F.max_by("component", F.struct("count", "component")).alias("main"),
+            F.sum("count").alias("members"),
             ((F.pow(F.sum("count"), F.lit(2)) - F.sum(F.pow("count", F.lit(2)))) / 2).alias("open"),
         )
         per_bucket = cut(per_bucket.where("open > 0"))
         open_pairs = per_bucket.agg(F.sum("open")).first()[0] or 0
         if open_pairs == 0:
             break
-        members = members.join(per_bucket.select("bucket", "main"), "bucket")
-        last = turn > 0 and (open_pairs <= OPEN_PAIRS * total or open_pairs == open_before)
-        pairs = _cross_pairs(members) if last else _leader_pairs(members, turn)
-        found = cut(confirmed(cut(pairs), sketches, sets, percent))
-        links = found if links is None else links.unionByName(found)
-        joined = components(links)
+        members = members.drop("main", "members").join(per_bucket.drop("open"), "bucket")
+        last = turn > 0 and (open_pairs <= OPEN_PAIRS * total or open_pairs > open_before / 2)
+        pairs = _cross_pairs(members.where(F.col("members") <= PAIRED), percent) if last else _leader_pairs(members, percent, turn)
+        found = confirmed(cut(pairs), sketches, sets, percent)
+        if last:
+            found = found.unionByName(links_in_blocks(members.where(F.col("members") > PAIRED), sets, percent))
+        # What is connected already enters as one link per document.
+        joined = components(found if joined is None else found.unionByName(joined.toDF("u", "v")))
         if last:
             break
         members = cut(
-            members.select("bucket", "id")
-            .join(joined, "id", "left")
-            .select("bucket", "id", F.coalesce("component", "id").alias("component"))
+            members.drop("component").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
         )
         open_before, turn = open_pairs, turn + 1
 
     found = classes.select("digest", "id")
-    if links is not None:
+    if joined is not None:
         found = found.join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     else:
         found = found.withColumnRenamed("id", "component")
@@ -178,24 +187,50 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _leader_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with its bucket's leader of this turn, if they are not connected yet."""
-    leaders = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "component")).alias("leader"))
-    return (
-        members.join(leaders, "bucket")
-        .where("component <> leader.component")
-        .select(F.greatest("id", "leader.id").alias("u"), F.least("id", "leader.id").alias("v"))
-        .distinct()
-    )
+def with_common_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``size`` and ``common``, how many shingles of a member any other candidate has.
+
+    Two sets share at most the smaller ``common``, which rules out most pairs of
+    a template's heavily edited copies.  Members that this leaves without any
+    possible partner are dropped.
+    """
+    spread = sets.select("id", F.explode("shingles").alias("shingle"))
+    alone = spread.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    counted = sets.select("id", F.size("shingles").cast("long").alias("size")).join(alone, "id", "left")
+    possible = counted.select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")).where(100 * F.col("common") >= percent * F.col("size"))
+    return members.join(possible, "id")
 
 
-def _cross_pairs(members: DataFrame) -> DataFrame:
+def _may_link(u: Column, v: Column, percent: int) -> Column:
+    """Whether two members could still share enough; both are structs with ``size`` and ``common``."""
+    most = F.least(u["common"], v["common"])
+    return 100 * most >= percent * (u["size"] + v["size"] - most)
+
+
+def _ordered_pair(u: Column, v: Column) -> list[Column]:
+    return [F.greatest(u["id"], v["id"]).alias("u"), F.least(u["id"], v["id"]).alias("v")]
+
+
+def _leader_pairs(members: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Each member with its bucket's leader of this turn, if they are not connected yet.
+
+    The first leader is the member with the smallest share of shingles of its
+    own, the nearest to what the copies were made from.
+    """
+    rows = members.select("bucket", F.struct("id", "component", "size", "common").alias("m"))
+    own = F.lit(0.0) if turn else 1 - F.col("m.common") / F.col("m.size")
+    leaders = rows.groupBy("bucket").agg(F.min(F.struct(own.alias("own"), F.xxhash64("m.id", F.lit(turn)).alias("h"), "m")).alias("first"))
+    m, leader = F.col("m"), F.col("first.m")
+    pairs = rows.join(leaders, "bucket").where((m["component"] != leader["component"]) & _may_link(m, leader, percent))
+    return pairs.select(*_ordered_pair(m, leader)).distinct()
+
+
+def _cross_pairs(members: DataFrame, percent: int) -> DataFrame:
     """All pairs of a bucket that lie in different components, starting from those outside its main one."""
-    left = members.where("component <> main").select("bucket", F.col("id").alias("u"), F.col("component").alias("cu"))
-    right = members.select("bucket", F.col("id").alias("v"), F.col("component").alias("cv"), "main")
-    return (
-        left.join(right, "bucket")
-        .where("cu <> cv and (cv = main or u < v)")
-        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        .distinct()
-    )
+    member = F.struct("id", "component", "size", "common")
+    left = members.where("component <> main").select("bucket", member.alias("a"))
+    right = members.select("bucket", member.alias("b"), "main")
+    a, b = F.col("a"), F.col("b")
+    once = (b["component"] == F.col("main")) | (a["id"] < b["id"])
+    apart = (a["component"] != b["component"]) & once & _may_link(a, b, percent)
+    return left.join(right, "bucket").where(apart).select(*_ordered_pair(a, b)).distinct()

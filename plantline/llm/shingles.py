@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP = _powers(_MULTIPLIER, SEGMENT + 1)
-_DOWN = _powers(pow(_MULTIPLIER, -1, 2**64), SEGMENT + 1)
+
+
+@cache
+def hash_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the multiplier and of its inverse, for hashes that don't depend on the position."""
+    return _powers(_MULTIPLIER, SEGMENT + 1), _powers(pow(_MULTIPLIER, -1, 2**64), SEGMENT + 1)
+
+
 # White space separates words; A-Z count as a-z.
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -43,8 +50,9 @@ def _segment_words(data: np.ndarray, starts_document: np.ndarray) -> tuple[np.nd
     starts = np.flatnonzero(inside & ~before)
     after = np.concatenate((inside[1:] & ~starts_document[1:], [False]))
     ends = np.flatnonzero(inside & ~after) + 1
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_VALUE[data] * _UP[: len(data)], dtype=np.uint64)))
-    hashes = (sums[ends] - sums[starts]) * _DOWN[starts]
+    up, down = hash_powers()
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(_VALUE[data] * up[: len(data)], dtype=np.uint64)))
+    hashes = (sums[ends] - sums[starts]) * down[starts]
     return starts, mix(hashes + (ends - starts).astype(np.uint64))
 
 
@@ -53,7 +61,7 @@ def _long_word(data: np.ndarray) -> np.uint64:
     total = np.uint64(len(data))
     for i in range(0, len(data), SEGMENT):
         part = data[i : i + SEGMENT]
-        total = mix(np.array([total * np.uint64(_MULTIPLIER) + np.sum(_VALUE[part] * _UP[: len(part)], dtype=np.uint64)]))[0]
+        total = mix(np.array([total * np.uint64(_MULTIPLIER) + np.sum(_VALUE[part] * hash_powers()[0][: len(part)], dtype=np.uint64)]))[0]
     return total
 
 

@@ -7,9 +7,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from plantline.llm import near_dedup, shingles
+from plantline.llm import dense_groups, near_dedup, shingles
 from plantline.llm.components import components
 from plantline.llm.exact_dedup import exact_duplicates
 from plantline.llm.line_dedup import remove_repeated_lines
@@ -80,8 +82,10 @@ def near_copy_texts():
     return texts + [" ".join(rng.choices(vocabulary, k=50)) for _ in range(20)] + odd_texts()
 
 
-def test_near_duplicates_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "OPEN_PAIRS", 1)  # several leader rounds before the closing one
+@pytest.mark.parametrize("paired", [32, 3])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, paired):
+    monkeypatch.setattr(near_dedup, "PAIRED", paired)  # larger buckets are compared in blocks
+    monkeypatch.setattr(dense_groups, "BLOCK", 20)
     texts = near_copy_texts()
     sets = word_sets(texts, 4)
     ids = range(len(texts))
@@ -92,6 +96,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_common_elements_in_column_slices(monkeypatch):
+    monkeypatch.setattr(dense_groups, "COLUMNS", 3)
+    rng = random.Random(15)
+    left, right = ([sorted(rng.sample(range(40), rng.randrange(30))) for _ in range(n)] for n in (7, 5))
+    counts = dense_groups.common_elements(pa.array(left, pa.list_(pa.int64())), pa.array(right, pa.list_(pa.int64())))
+    assert counts.tolist() == [[len(set(a) & set(b)) for b in right] for a in left]
+
+
 def test_word_hashes_do_not_depend_on_segments(monkeypatch):
     text = b"Some words here " * 40 + b"y" * 300 + b" end"
     whole = shingles.words([b"", text, b"Words"])

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from plantline.llm import packing, sentencepiece_lattice, token_counts
+from plantline.llm import packing, sentencepieces, token_counts
 from tests.llm.rows import documents, odd_texts
 
 
@@ -75,17 +75,14 @@ def test_packing_is_a_round_trip(spark, tokenizer):
     assert packing.pack_documents(documents(spark, [])).count() == 0
 
 
-def test_sentencepiece_ids_equal_the_library(spark, monkeypatch):
+def test_sentencepiece_ids_equal_the_library(spark):
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = odd_texts()
     docs = documents(spark, texts)
     want = {i: library.encode(t or "") for i, t in enumerate(texts)}
-    encoded = sentencepiece_lattice.encode(docs).cache()
+    encoded = sentencepieces.encode(docs).cache()
     assert {r.doc_id: r.ids for r in encoded.collect()} == want
-    assert {r.doc_id: r.text for r in sentencepiece_lattice.decode(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
-    # A vocabulary too large to send to all tasks is joined instead.
-    monkeypatch.setattr(sentencepiece_lattice, "BROADCAST_WORDS", 0)
-    assert {r.doc_id: r.ids for r in sentencepiece_lattice.encode(docs).collect()} == want
-    assert sentencepiece_lattice.encode(documents(spark, [])).count() == 0
+    assert {r.doc_id: r.text for r in sentencepieces.decode(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    assert sentencepieces.encode(documents(spark, [])).count() == 0
