@@ -1,138 +1,176 @@
-"""Delete passages of whole lines that an earlier place in the corpus already has.
-
-Every line gets an id; a text becomes a sequence of ids.  Prefix doubling names
-the blocks of 1, 2, 4, ... lines from each position, so any run of lines has a
-name put together from a few blocks.  Suffixes that start with the same run
-form one interval of the suffix array.  The interval's first place in the
-corpus stays and the run is deleted at all others.  A repeated passage is
-covered by its shortest runs of enough words, read forwards and backwards, so
-the deleted runs join up to maximal ones.
-
-Everything here is DataFrame functions; the intervals are formed by grouping on
-names, which needs neither a global sort nor a task that holds an interval.
+"""Delete passages that an earlier place in the corpus already has, wherever in a line they start and end.
+
+A passage repeats if all its windows of ``min_words`` words do, so equal windows
+are found by name.  Naming every window of a corpus would be too much.  Words
+picked by their hash are anchors instead, and each stands for the few words from
+there on.  Every window holds an anchor with its words, and equal windows hold
+the same ones: where no word is picked for long, each place is an anchor.  So
+only windows around anchors that occur more than once can repeat.  These are
+named, the first place of each name in the corpus stays, and the windows at all
+others join up to the deleted passages.
+
+Later copies of a whole text need no windows.  Everything here is DataFrame
+functions; equal windows are read in order of their places, so no task holds a
+group in memory, and only texts with repeats are moved.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.llm.storage import stored
 
 #: White space between words.
 SPACES = " \t\n\x0b\x0c\r"
+#: White space within a line.
+GAPS = SPACES.replace("\n", "")
+#: Up to this many ids of documents with repeats (about 50 bytes each) are broadcast; beyond it Spark shuffles.
+BROADCAST_IDS = 1_000_000
 
+RANGE = "struct<first: int, last: int, start: int, end: int>"
 
-def _block(a: Column, b: Column, words: Column, line: Column) -> Column:
-    return F.struct(a.alias("a"), b.alias("b"), words.cast("int").alias("words"), line.cast("int").alias("line"))
-
-
-def named_blocks(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, the ``lines`` that hold words, and the ``blocks`` of each doubling, longest first."""
-    trimmed = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
-
-    def line_id(line: Column, i: Column) -> Column:
-        unusual = reduce(or_, [F.contains(line, F.lit(c)) for c in ("  ", *SPACES[1:])])
-        words = F.when(line == "", 0).when(unusual, F.size(F.split(line, f"[{SPACES}]+"))).otherwise(F.size(F.split(line, " ")))
-        return _block(F.xxhash64(line), F.xxhash64(F.lit(1), line), words, i)
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.filter(F.transform(trimmed, line_id), lambda x: x["words"] > 0).alias("l0"))
-    levels = max(1, (min_words - 1).bit_length())
-    for k in range(1, levels):
-        half, previous = 1 << (k - 1), F.col(f"l{k - 1}")
-
-        def double(x: Column, i: Column) -> Column:
-            # Past the last line there is no second half: its words, and so the block's, are null.
-            y = F.get(previous, i + half)
-            return _block(F.xxhash64(x["a"], y["a"]), F.xxhash64(x["b"], y["b"]), x["words"] + y["words"], x["line"])
-
-        rows = rows.withColumn(f"l{k}", F.transform(previous, double))
-    blocks = F.array(*[F.struct(F.lit(1 << k).alias("size"), F.col(f"l{k}").alias("names")) for k in reversed(range(levels))])
-    return rows.select("doc_id", F.col("l0").alias("lines"), blocks.alias("blocks"))
-
-
-def _run(i: Column, min_words: int, forwards: bool) -> Column:
-    """Name and extent of the shortest run of ``min_words`` words from line ``i``; nulls if the text ends before."""
-    step = 1 if forwards else -1
-    start = F.struct(i.alias("at"), F.lit(0).alias("words"), F.lit(step).cast("long").alias("a"), F.lit(step).cast("long").alias("b"))
-
-    def longer(run: Column, level: Column) -> Column:
-        size = level["size"]
-        first = run["at"] if forwards else run["at"] - size + 1
-        block = F.when(first >= 0, F.get(level["names"], first))
-        grown = F.struct(
-            (run["at"] + step * size).alias("at"),
-            (run["words"] + block["words"]).alias("words"),
-            F.xxhash64(run["a"], block["a"]).alias("a"),
-            F.xxhash64(run["b"], block["b"]).alias("b"),
-        )
-        return F.when(run["words"] + block["words"] < min_words, grown).otherwise(run)
-
-    def close(run: Column) -> Column:
-        last = F.when(run["at"] >= 0, F.get("lines", run["at"]))
-        here = F.get("lines", i)["line"]
-        return F.struct(
-            F.xxhash64(run["a"], last["a"]).alias("a"),
-            F.xxhash64(run["b"], last["b"]).alias("b"),
-            F.least(here, last["line"]).alias("first"),
-            F.when(last.isNotNull(), F.greatest(here, last["line"])).alias("last"),
-        )
-
-    return F.aggregate("blocks", start, longer, close)
-
-
-def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id`` and its ``removed`` line ranges (``first``, ``last``, from 0), for documents with repeats."""
-    runs = named_blocks(docs, min_words)
-    both = F.concat(
-        F.transform("lines", lambda _, i: _run(i, min_words, forwards=True)), F.transform("lines", lambda _, i: _run(i, min_words, forwards=False))
-    )
-    runs = stored(runs.select("doc_id", F.explode(both).alias("r")).select("doc_id", "r.*").where("last is not null"), "line-runs")
 
-    intervals = (
-        runs.groupBy("a", "b")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("origin"))
-        .where("n > 1")
-    )
-    # A run that overlaps its own first place, as in a line repeated many times, is part of that place.
-    later = runs.join(intervals, ["a", "b"]).where("doc_id <> origin.doc_id or first > origin.last")
-    ranges = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("ranges"))
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(SPACES)), r"\s+")
+
+
+def _by_id(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    ids = ids.select("doc_id")
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
+def _width(min_words: int) -> int:
+    """Words that an anchor stands for."""
+    return max(1, min_words // 6)
+
 
-    def join_up(done: Column, r: Column) -> Column:
-        end = F.element_at(done, -1)
-        touching = (F.size(done) > 0) & (r["first"] <= F.get(done, F.size(done) - 1)["last"] + 1)
-        longer = F.struct(end["first"].alias("first"), F.greatest(end["last"], r["last"]).alias("last"))
-        return F.when(touching, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(r)))
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` of all texts that an earlier document repeats as a whole."""
+    names = texts.where("text is not null").select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    groups = names.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("doc_id").alias("origin")).where("n > 1")
+    return stored(names.join(groups, ["a", "b"]).where("doc_id <> origin").select("doc_id"), "whole-copies")
 
-    empty = F.array().cast("array<struct<first: int, last: int>>")
-    return ranges.select("doc_id", F.aggregate("ranges", empty, join_up).alias("removed"))
+
+def anchors(texts: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, the word ``at`` which an anchor lies, its ``name``, and the picked words ``before`` and ``after`` it or the end of its reach.
+
+    Both are null if the anchor itself is no picked word; it then stands for the window that starts there.
+    """
+    width = _width(min_words)
+    reach = min_words + 1 - width  # an anchor among so many first words lies in the window with all its words
+    rows = texts.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") >= min_words)
+    end = F.size("words") - width + 1
+    picked = F.transform("words", lambda w, i: F.when(F.xxhash64(w) % max(1, reach // 4) == 0, i))
+    rows = rows.withColumn("picked", F.filter(picked, lambda i: i < end))
+    rows = rows.withColumn("borders", F.concat(F.array(F.lit(-1)), "picked", F.array(end)))
+
+    def between(border: Column, n: Column) -> Column:
+        following = F.get("borders", n + 1)
+        return F.when(following - border > reach, F.sequence(border + 1, following - reach)).otherwise(F.array().cast("array<int>"))
+
+    rows = rows.select("doc_id", "words", "picked", end.alias("end"), F.flatten(F.transform("borders", between)).alias("others"))
+
+    def anchor(i: Column, before: Column, after: Column) -> Column:
+        return F.struct(i.alias("at"), before.alias("before"), after.alias("after"), F.xxhash64(F.slice("words", i + 1, width)).alias("name"))
+
+    def with_neighbours(i: Column, n: Column) -> Column:
+        before = F.when(n > 0, F.get("picked", n - 1)).otherwise(-1)
+        return anchor(i, F.greatest(before, i - reach), F.least(F.coalesce(F.get("picked", n + 1), "end"), i + reach))
+
+    alone = F.lit(None).cast("int")
+    named = F.concat(F.transform("picked", with_neighbours), F.transform("others", lambda i: anchor(i, alone, alone)))
+    return rows.select("doc_id", F.explode(named).alias("anchor")).select("doc_id", "anchor.*")
+
+
+def windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, first word ``at`` and the name (``a``, ``b``) of all windows that may occur more than once."""
+    reach = min_words + 1 - _width(min_words)
+    every = stored(anchors(texts, min_words), "anchors")
+    names = every.groupBy("name").count().where("count > 1").select("name")
+    rows = every.join(names, "name").groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("before").isNotNull(), F.struct("at", "before", "after")))).alias("picked"),
+        F.collect_list(F.when(F.col("before").isNull(), F.struct(F.col("at").alias("first"), F.col("at").alias("last")))).alias("others"),
+    )
+    # A window repeats only if all picked words in its reach do: it lies between the nearest that don't.
+    first = F.filter("picked", lambda x, n: (n == 0) | (F.get("picked", n - 1)["at"] != x["before"]))
+    last = F.filter("picked", lambda x, n: (n == F.size("picked") - 1) | (F.get("picked", n + 1)["at"] != x["after"]))
+    spans = F.zip_with(first, last, lambda a, b: F.struct((a["before"] + 1).alias("first"), (b["after"] - reach).alias("last")))
+    spans = F.concat(F.filter(spans, lambda s: s["first"] <= s["last"]), "others")
+    repeated = stored(rows.select("doc_id", spans.alias("spans")).where(F.size("spans") > 0), "repeated-anchors")
+    rows = _by_id(texts, repeated, "left_semi").join(repeated, "doc_id").select("doc_id", "spans", _words(F.col("text")).alias("words"))
+
+    def named(i: Column) -> Column:
+        window = F.slice("words", i + 1, min_words)
+        return F.struct(i.alias("at"), F.xxhash64(window).alias("a"), F.hash(window).alias("b"))
+
+    found = F.transform(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))), named)
+    return rows.select("doc_id", F.explode(found).alias("w")).select("doc_id", "w.*")
+
+
+def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id`` and its ``runs`` of repeated words (``first``, ``last``, from 0), for documents with repeats."""
+    origin = F.first(F.struct("doc_id", "at")).over(Window.partitionBy("a", "b").orderBy("doc_id", "at"))
+    named = windows(texts, min_words).withColumn("origin", origin)
+    # A window that overlaps its own first place, as in a word repeated many times, is part of that place.
+    later = named.where((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("at") >= F.col("origin.at") + min_words))
+    places = later.groupBy("doc_id").agg(F.array_sort(F.collect_list("at")).alias("places"))
+    # Windows that overlap or touch are one run.
+    first = F.filter("places", lambda p, n: (n == 0) | (F.get("places", n - 1) < p - min_words))
+    last = F.filter("places", lambda p, n: (n == F.size("places") - 1) | (F.get("places", n + 1) > p + min_words))
+    return places.select("doc_id", F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), (b + min_words - 1).alias("last"))).alias("runs"))
+
+
+def _deleted(run: Column) -> Column:
+    """Lines and characters of a run, with the white space that would be left over."""
+    text, words = F.col("text"), F.col("words")
+    indent = F.length(text) - F.length(F.ltrim(text, F.lit(SPACES)))
+    start = indent + F.length(F.array_join(F.slice(words, 1, run["first"]), ""))
+    inside = F.rtrim(F.array_join(F.slice(words, run["first"] + 1, run["last"] - run["first"] + 1), ""), F.lit(SPACES))
+    span = F.struct(F.substring(text, F.lit(1), start).alias("before"), inside.alias("inside"), F.substring(text, start + F.length(inside) + 1, F.length(text)).alias("after"))
+
+    def extent(s: Column) -> Column:
+        before, after = F.rtrim(s["before"], F.lit(GAPS)), F.ltrim(s["after"], F.lit(GAPS))
+        opens, closes = (before == "") | before.endswith("\n"), (after == "") | after.startswith("\n")
+        # Whole lines go with one line break, the one before them at the end of the text.
+        start = F.length(F.when(closes, before).otherwise(s["before"])) - F.when(opens & (after == "") & (before != ""), 1).otherwise(0)
+        end = F.length(text) - F.length(after) + F.when(opens & after.startswith("\n"), 1).otherwise(0)
+        line = F.length(before) - F.length(F.replace(before, F.lit("\n"), F.lit("")))
+        breaks = F.length(s["inside"]) - F.length(F.replace(s["inside"], F.lit("\n"), F.lit("")))
+        return F.struct(line.alias("first"), (line + breaks).alias("last"), start.alias("start"), end.alias("end"))
+
+    return F.get(F.transform(F.array(span), extent), F.lit(0))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Texts without the passages of at least ``min_words`` words that an earlier place has.
 
     ``docs`` needs a unique ``doc_id`` and ``text``; other columns are ignored.
-    Places are ordered by ``doc_id``, then line.  A passage consists of whole
-    lines; blank lines and white space around lines don't matter for equality.
-    Shorter repeats, such as a common greeting, stay.
-
-    Returns ``doc_id``, ``text`` (the lines left), ``n_lines`` (before) and
-    ``removed``, the maximal deleted ranges as ``first`` and ``last`` line from
-    0, empty if nothing repeats.  A null text stays null with no lines.
+    Places are ordered by ``doc_id``, then position.  A passage may start and end
+    within a line; only its words matter for equality, not the white space
+    between them.  Shorter repeats, such as a common greeting, stay.
+
+    Returns ``doc_id``, ``text`` (what is left), ``n_lines`` (before) and
+    ``removed``, the maximal deleted passages, empty if nothing repeats.  Each
+    has the ``first`` and ``last`` line it touches, from 0, and its characters
+    from ``start`` up to ``end``.  A null text stays null with no lines.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    lines = F.split("text", "\n")
-
-    def stays(_: Column, i: Column) -> Column:
-        return ~F.exists("removed", lambda r: i.between(r["first"], r["last"]))
-
-    left = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.array_join(F.filter(lines, stays), "\n"))
-    none = F.array().cast("array<struct<first: int, last: int>>")
-    return (
-        texts.join(repeated_runs(docs, min_words), "doc_id", "left")
-        .withColumn("removed", F.coalesce("removed", none))
-        .select("doc_id", left.alias("text"), F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"), "removed")
-    )
+    copies = whole_copies(texts)
+    n_words = F.size(_words(F.col("text")))
+    whole = F.array(F.struct(F.lit(0).alias("first"), (n_words - 1).alias("last"))).alias("runs")
+    runs = _by_id(texts, copies, "left_semi").where(n_words >= min_words).select("doc_id", whole)
+    runs = stored(runs.unionByName(repeated_runs(_by_id(texts, copies, "left_anti"), min_words)), "repeated-runs")
+    rows = _by_id(texts, runs, "left_semi").join(runs, "doc_id").unionByName(_by_id(texts, runs, "left_anti"), allowMissingColumns=True)
+    # Each word with the white space after it.
+    rows = rows.withColumn("words", F.when(F.col("runs").isNotNull(), F.split(F.ltrim("text", F.lit(SPACES)), r"(?<=\s)(?=\S)")))
+    rows = rows.withColumn("removed", F.coalesce(F.transform("runs", _deleted).cast(f"array<{RANGE}>"), F.array().cast(f"array<{RANGE}>")))
+
+    def kept(r: Column, n: Column) -> Column:
+        begin = F.when(n > 0, F.get("removed", n - 1)["end"]).otherwise(0)
+        return F.substring("text", begin + 1, r["start"] - begin)
+
+    rest = F.substring("text", F.element_at("removed", -1)["end"] + 1, F.length("text"))
+    left = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.concat(F.array_join(F.transform("removed", kept), ""), rest))
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
+    return rows.select("doc_id", left.alias("text"), n_lines.alias("n_lines"), "removed")

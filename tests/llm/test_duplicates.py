@@ -132,16 +132,56 @@ def removed_lines(texts, min_words):
     return removed
 
 
+def removed_words(texts, min_words):
+    """Words in a run of ``min_words`` that an earlier place has, by trying every run."""
+    origin, removed = {}, {i: set() for i in range(len(texts))}
+    for doc, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        for a in range(len(words) - min_words + 1):
+            first = origin.setdefault(tuple(words[a : a + min_words]), (doc, a))
+            if doc != first[0] or a >= first[1] + min_words:
+                removed[doc] |= set(range(a, a + min_words))
+    return removed
+
+
+def check_removed(texts, rows, min_words):
+    by_line = removed_lines(texts, min_words)
+    for doc, want in removed_words(texts, min_words).items():
+        source, removed = texts[doc] or "", rows[doc].removed
+        places = [m.start() for m in re.finditer(r"[^\x20\x09-\x0D]+", source)]
+        got = {n for n, at in enumerate(places) if any(r["start"] <= at < r["end"] for r in removed)}
+        assert got == want, (doc, source)
+        left = "".join(c for n, c in enumerate(source) if not any(r["start"] <= n < r["end"] for r in removed))
+        assert rows[doc].text == (None if texts[doc] is None else left)
+        assert left.split() == [w for n, w in enumerate(source.split()) if n not in want]
+        # Every repeated run of whole lines is among them.
+        assert by_line[doc] <= {n for r in removed for n in range(r["first"], r["last"] + 1)}
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(6)
     lines = ["one", "two words", "three short words", "a line of five words", "", "  ", "six words are in this line"]
     lines += [f"only here {i} {i}" for i in range(6)]
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(12))) for _ in range(60)] + [None, "", "one\n" * 30]
     rows = {r.doc_id: r for r in remove_repeated_lines(documents(spark, texts), min_words=7).collect()}
-    for doc, want in removed_lines(texts, 7).items():
-        source = (texts[doc] or "").split("\n")
-        got = {n for r in rows[doc].removed for n in range(r["first"], r["last"] + 1) if source[n].strip()}
-        assert got == want, (doc, texts[doc])
-        kept = [line for n, line in enumerate(source) if not any(r["first"] <= n <= r["last"] for r in rows[doc].removed)]
-        assert rows[doc].text == (None if texts[doc] is None else "\n".join(kept))
+    check_removed(texts, rows, 7)
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_repeated_passages_within_lines(spark):
+    rng = random.Random(16)
+
+    def some(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    # Made-up words.
+    passage, short = some(50), some(49)
+    texts = [f"{some(9)} {passage} {some(30)}", f"{some(20)} {passage} end", f"start {short} end", f"{some(3)} {short} {some(4)}"]
+    texts += [f"Top\n  {passage}\nnext", f"Top\nhere {passage}\nafter", f"Also\n{passage}", passage.replace(" ", "\n", 9) + " other"]
+    # Few different words: long stretches without a picked word, and many with nothing else.
+    texts += [" ".join(rng.choices(["a", "b"], k=150)) for _ in range(4)] + [f"{w} " * 120 for w in "abcdefgh"]
+    texts += [" ".join(t.split()[k : k + 70]) for t in texts[8:12] for k in (3, 40)] + odd_texts()
+    rows = {r.doc_id: r for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    check_removed(texts, rows, 50)
+    assert rows[1].text == texts[1].replace(passage + " ", "") and rows[3].text == texts[3]
+    assert [rows[i].text for i in range(4, 8)] == ["Top\nnext", "Top\nhere\nafter", "Also", "other"]
