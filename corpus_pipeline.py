@@ -17,13 +17,13 @@ from plantline.llm.packing import pack_documents
 from plantline.llm.storage import stored
 from plantline.sources.tables import read_table
 
-#: A document stays if at least this share of its letters is in its main language.
-LEAST_SCORE = 0.5
+#: A document stays if at least this share of its letters is in learned languages.
+LEAST_KNOWN = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without letters and texts that no learned language accounts for."""
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("score") >= LEAST_SCORE)
+    found = identify_languages(docs, fit_languages(docs)).where(F.col("known") >= LEAST_KNOWN)
     return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

@@ -136,12 +136,12 @@ class LanguageModel:
             label = came[i, label]
         return labels
 
-    def identify(self, texts: list[str]) -> Iterator[tuple[str, float, list[dict]]]:
-        """Main language, its share of the letters, and the spans of each text."""
+    def identify(self, texts: list[str]) -> Iterator[tuple[str, float, float, list[dict]]]:
+        """Main language, its share of the letters, that of all known languages, and the spans of each text."""
         for group in in_segments(texts):
             words = read_words(group)
             if len(words.first) == 0 or not self.languages:
-                yield from [(UNKNOWN, 0.0, [])] * len(group)
+                yield from [(UNKNOWN, 0.0, 0.0, [])] * len(group)
                 continue
             scores = self.word_scores(words)
             ends = np.append(words.first[1:], len(words.at))
@@ -149,18 +149,19 @@ class LanguageModel:
             offset = 1
             for text, a, b in zip(group, words.texts, words.texts[1:]):
                 if a == b:
-                    yield UNKNOWN, 0.0, []
+                    yield UNKNOWN, 0.0, 0.0, []
                 else:
                     labels = self.path(scores[a:b])
                     share = np.bincount(labels, letters[a:b], len(self.languages))
                     main = int(share.argmax())
-                    sure = (labels == main) & self.written_in[words.script[a:b], main]
+                    sure = self.written_in[words.script[a:b], labels]
+                    score, known = (float(letters[a:b][x].sum() / letters[a:b].sum()) for x in (sure & (labels == main), sure))
                     cuts = np.flatnonzero(np.diff(labels, prepend=-1))
                     spans = [
                         {"start": int(begin[a + i] - offset), "end": int(end[a + j - 1] - offset), "lang": self.languages[labels[i]]}
                         for i, j in zip(cuts, [*cuts[1:], b - a])
                     ]
-                    yield self.languages[main], float(letters[a:b][sure].sum() / letters[a:b].sum()), spans
+                    yield self.languages[main], score, known, spans
                 offset += len(text) + 1
 
 
@@ -207,21 +208,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``lang``, ``score`` (the share of letters in words of that
-    language, 0 to 1) and ``spans`` with ``start``, ``end`` (characters) and
-    ``lang``.  A text that is null or has no letter is ``und`` with score 0 and
-    no spans, as is every text if the model knows no language.  Letters in a
-    script that no known language uses are labelled but add nothing to the score.
+    language, 0 to 1), ``known`` (the share in words of any known language) and
+    ``spans`` with ``start``, ``end`` (characters) and ``lang``.  A text that is
+    null or has no letter is ``und`` with both shares 0 and no spans, as is
+    every text if the model knows no language.  Letters in a script that no
+    known language uses are labelled but add nothing to the shares.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
         for batch in batches:
             found = list(model.identify(batch.column(1).to_pylist()))
-            langs, scores, spans = zip(*found) if found else ([], [], [])
+            langs, scores, known, spans = zip(*found) if found else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(spans, spans_type)],
-                names=["doc_id", "lang", "score", "spans"],
+                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(known, pa.float64()), pa.array(spans, spans_type)],
+                names=["doc_id", "lang", "score", "known", "spans"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(label, "doc_id long, lang string, score double, spans array<struct<start: int, end: int, lang: string>>")
+    return texts.mapInArrow(label, "doc_id long, lang string, score double, known double, spans array<struct<start: int, end: int, lang: string>>")

@@ -19,7 +19,9 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark):
     near[10] = "theing"
     passage = sentence(rng, "aa", 60)
     texts += [None, "", "12 34", texts[0], " ".join(near), texts[1] + "\n" + passage, sentence(rng, "aa", 40) + "\n" + passage]
-    rows = [(i, t, None if not t else "aa" if i % 2 == 0 else "bb", "s", len(t or "")) for i, t in enumerate(texts)]
+    texts.append("\n".join(sentence(rng, lang, 30) for lang in ["aa", "bb", "cc"]))
+    texts += [sentence(rng, "cc", 30) for _ in range(5)]
+    rows = [(i, t, None if not t else "cc" if i >= len(texts) - 5 else "aa" if i % 2 == 0 else "bb", "s", len(t or "")) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, SCHEMA)
     left = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -28,6 +30,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark):
         left.append({r.doc_id: r for r in docs.collect()})
     language, lines, copies = left
     assert set(range(len(texts))) - set(language) == {clean, clean + 1, clean + 2}
+    assert clean + 7 in copies  # three languages, none with half of the letters
     assert all(lines[i].text == texts[i] and i in copies for i in range(clean))
     assert clean + 3 not in lines  # an exact copy has nothing of its own
     assert lines[clean + 5].text == passage and passage not in lines[clean + 6].text
