@@ -22,8 +22,14 @@ LEAST_KNOWN = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without letters and texts that no learned language accounts for."""
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("known") >= LEAST_KNOWN)
+    """Drop texts without letters and texts that no learned language accounts for.
+
+    If no document is labelled, there is nothing to learn, and all texts with letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).where(F.col("known") >= LEAST_KNOWN)
     return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

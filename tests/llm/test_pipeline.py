@@ -37,3 +37,9 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark):
     assert all(r.n_chars == len(r.text) for r in lines.values())
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {r.doc_id for r in packed.collect()} == set(copies)
+
+
+def test_texts_without_any_label_stay(spark):
+    texts = ["some words", "слова", "12 34", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
