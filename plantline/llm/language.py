@@ -119,9 +119,9 @@ class LanguageModel:
     def path(self, scores: np.ndarray) -> np.ndarray:
         """The best language of each word, given the cost of changes."""
         main = int(scores.sum(axis=0).argmax())
-        # No stretch gains more than one change costs: the whole text is in one language.
+        # Stretches in other languages are at most one more than the changes, so none pays if each gains half a change or less.
         gain = np.concatenate((np.zeros((1, scores.shape[1])), np.cumsum(scores - scores[:, [main]], axis=0, dtype=np.float64)))
-        if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH:
+        if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH / 2:
             return np.full(len(scores), main)
         total, came = np.zeros(scores.shape[1]), np.empty(scores.shape, np.int16)
         own = np.arange(scores.shape[1], dtype=np.int16)

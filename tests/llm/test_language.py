@@ -51,11 +51,12 @@ def test_odd_rows(spark):
 def test_path_is_the_best_of_all():
     rng = np.random.default_rng(10)
     model = language.LanguageModel(["aa", "bb", "cc"], np.zeros((1, 3)), np.ones((1, 3), bool))
-    for _ in range(40):
-        scores = rng.normal(0, 12, (6, 3))
+    # Two stretches that each gain less than a change costs, but more together.
+    close = np.array([[0, 10, -11], [0, -11, 10]], float)
+    for scores in [close, *(rng.normal(0, spread, (6, 3)) for spread in (12, 5) for _ in range(40))]:
 
         def total(path):
             return sum(scores[i, k] for i, k in enumerate(path)) - language.SWITCH * sum(a != b for a, b in zip(path, path[1:]))
 
-        best = max(itertools.product(range(3), repeat=6), key=total)
+        best = max(itertools.product(range(3), repeat=len(scores)), key=total)
         assert np.isclose(total(model.path(scores)), total(best))
