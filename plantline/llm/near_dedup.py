@@ -33,7 +33,7 @@ BANDS = REGISTERS // PER_BAND
 #: Two different minima share a register with this chance.
 COLLISION = 2.0**-MANTISSA_BITS / 3
 #: Pairs are dropped before the full comparison if the estimate is this many deviations too low.
-DEVIATIONS = 5
+DEVIATIONS = 6
 #: Leader rounds go on while more pairs than this, per document, are open and each round settles at least half.
 OPEN_PAIRS = 2
 #: Larger buckets are compared in blocks instead of pair by pair.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -96,6 +97,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, paired):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_estimate_rarely_drops_a_pair_at_the_threshold():
+    n, t, c = near_dedup.REGISTERS, 0.8, near_dedup.COLLISION
+    least = t - near_dedup.DEVIATIONS * math.sqrt(t * (1 - t) / n)  # for large sets
+    equal = t + (1 - t) * c
+    dropped = [k for k in range(n + 1) if (k / n - c) / (1 - c) < least]
+    assert sum(math.comb(n, k) * equal**k * (1 - equal) ** (n - k) for k in dropped) < 1e-6
+
+
 def test_common_elements_in_column_slices(monkeypatch):
     monkeypatch.setattr(dense_groups, "COLUMNS", 3)
     rng = random.Random(15)
