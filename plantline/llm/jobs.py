@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantline.llm.exact_dedup import exact_duplicates
 from plantline.llm.language import fit_languages, identify_languages
 from plantline.llm.line_dedup import remove_repeated_lines
+from plantline.llm.mixing import mix_sources
 from plantline.llm.near_dedup import near_duplicates
 from plantline.llm.nearest import nearest_vectors
 from plantline.llm.packing import pack_documents
@@ -31,6 +32,9 @@ CRAWL_RULES = [
     ("org/fr/", "allow"),
 ]
 
+#: Weights of the sources at the start and at the end of training, taken in turn; their means are 5, 2 and 1.
+CURRICULUM = [(6, 4), (2, 2), (0, 2)]
+
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place every document in a training shard by language, source and size."""
@@ -91,3 +95,8 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and the checksum of the text they decode to."""
     decoded = decode(encode(read_table(spark, root, "documents")))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.crc32("text").alias("decoded_crc32"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document the training mix reads, in training order."""
+    return mix_sources(read_table(spark, root, "documents"), CURRICULUM)
