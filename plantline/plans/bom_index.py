@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.operators import bom as B
-from plantline.session import content_mark, fresh_dir, stored_once
+from plantline.session import code_mark, fresh_dir, input_mark, stored_once
 from plantline.sources import sinks
-from plantline.sources.tables import read_table
+from plantline.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def current_index(spark: SparkSession, root: str) -> B.BomIndex:
-    """The index of the latest scan, stored once for each content of the tables and read by every search."""
+    """The index of the latest scan, stored once for each state of the tables and read by every search."""
     files, cells = _tables(spark, root)
 
     def build(folder: str) -> None:
@@ -40,7 +40,8 @@ def current_index(spark: SparkSession, root: str) -> B.BomIndex:
         for part in INDEX_PARTS:
             getattr(index, part).write.parquet(f"{folder}/{part}")
 
-    folder = stored_once(spark, "bom-index", [root, content_mark(files), content_mark(cells)], build)
+    mark = input_mark(spark, table_path(root, "workbook_files"), table_path(root, "sheet_cells"))
+    folder = stored_once(spark, "bom-index", [root, mark, code_mark(B)], build)
     return B.BomIndex(*[spark.read.parquet(f"{folder}/{part}") for part in INDEX_PARTS])
 
 
@@ -68,9 +69,8 @@ def classify_files(spark: SparkSession, root: str) -> DataFrame:
 def skip_unrelated(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks kept for BOM indexing and why."""
     files, cells = _tables(spark, root)
-    manifest = B.latest_scan(files)
-    index = B.build_index(manifest, cells)
-    return B.skip_unrelated(index.scanned, B.version_cells(manifest, cells), index.headers)
+    index = current_index(spark, root)
+    return B.skip_unrelated(index.scanned, B.version_cells(B.latest_scan(files), cells), index.headers)
 
 
 def write_index(index: B.BomIndex, out_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ The whole run:
    reloaded model must reproduce the in-memory scores on the test rows.
 
 Sets and model are stored below the shared folder named by
-``spark.checkpoint.dir`` once for each content of the readings, and every job
+``spark.checkpoint.dir`` once for each state of the readings, and every job
 here reads them, so the model is trained once.
 """
 
@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from plantline.operators import explain as X
 from plantline.operators import metrics as K
 from plantline.operators import model as M
-from plantline.plans.failure_warehouse import staged
-from plantline.session import content_mark, fresh_dir, stored_once
-from plantline.sources.tables import read_readings
+from plantline.operators import neighbours
+from plantline.plans.failure_warehouse import readings_state, staged
+from plantline.session import code_mark, fresh_dir, stored_once
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def prepared_sets(spark: SparkSession, root: str) -> PreparedSets:
         columns = ["record_id", "set", "features", "label", "made_from"]
         _materialise(train_rows.select(columns).unionByName(test_rows.select(columns)), f"{folder}/standardized")
 
-    identity = [root, content_mark(read_readings(spark, root)), f"{SEED} {TEST_FRACTION} {NEIGHBOURS}"]
+    identity = [*readings_state(spark, root), code_mark(M, neighbours), f"{SEED} {TEST_FRACTION} {NEIGHBOURS}"]
     folder = stored_once(spark, "model-sets", identity, build)
     return PreparedSets(folder, *[spark.read.parquet(f"{folder}/{name}") for name in ("split", "oversampled", "standardized")])
 

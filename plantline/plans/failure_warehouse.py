@@ -1,29 +1,33 @@
 """Jobs of the failure-analytics warehouse: staging, star schema and reports.
 
 Each job takes a ``SparkSession`` and the folder holding the input tables
-(``<root>/<table>.parquet``) and returns a ``DataFrame``.  Jobs that publish
-tables write below the shared folder named by ``spark.checkpoint.dir``:
-warehouse loads go to a folder derived from the input folder, so a rerun on
-the same input replaces its tables.  Reports share one stored staging table
-for as long as the readings stay the same.
+(``<root>/<table>.parquet``) and returns a ``DataFrame``.
+
+Cleaned readings and the star schema made from them are stored once for each
+state of the input files and of the code that makes them; every report reads
+the stored fact.  Jobs that publish tables copy them from there to the catalog,
+below one folder in the shared folder named by ``spark.checkpoint.dir``, so a
+rerun replaces its tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantline.functions import hashing
+from plantline.functions import readings as R
 from plantline.operators import clean as C
 from plantline.operators import reports as O
+from plantline.operators import stats
 from plantline.operators import warehouse as W
-from plantline.session import content_mark, fresh_dir, stable_dir, stored_once
-from plantline.sources import sinks
-from plantline.sources.tables import read_readings
+from plantline.session import code_mark, fresh_dir, input_mark, shared_dir, stored_once
+from plantline.sources import sinks, tables
+from plantline.sources.tables import read_readings, table_path
 
 log = logging.getLogger(__name__)
 
@@ -39,35 +43,54 @@ TABLE_COMMENTS = {
 }
 
 
-@dataclass
-class StagingLoad:
-    staging: DataFrame
-    cleaning: C.CleaningResult
-    location: str
+def warehouse_dir(spark: SparkSession) -> str:
+    """The folder of the published staging and warehouse tables."""
+    return f"{shared_dir(spark)}/plantline/warehouse"
+
+
+def readings_state(spark: SparkSession, root: str) -> list[str]:
+    """What cleaned readings depend on: the input files and the code of the cleaning."""
+    return [root, input_mark(spark, table_path(root, "machine_readings")), code_mark(C, R, stats, tables)]
+
+
+def staged(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows of the full cleaning, stored once for each state of the readings."""
+
+    def build(folder: str) -> None:
+        result = C.clean_readings(read_readings(spark, root), count_final=False)
+        try:
+            C.to_staging(C.derive_reading_columns(result.cleaned)).write.parquet(folder)
+        finally:
+            result.release()
+
+    return spark.read.parquet(stored_once(spark, "staging", readings_state(spark, root), build))
+
+
+def stored_star(spark: SparkSession, root: str) -> W.Star:
+    """The star schema of the readings, stored once for each state of them."""
+
+    def build(folder: str) -> None:
+        star = W.build_star(staged(spark, root))
+        for name, df in star.tables().items():
+            df.write.parquet(f"{folder}/{name}")
+        star.rejected.write.parquet(f"{folder}/rejected_rows")
 
+    folder = stored_once(spark, "star", [*readings_state(spark, root), code_mark(W, hashing)], build)
+    names = ["fact_machine_operations", "dim_product", "dim_failure_type", "dim_machine_condition", "dim_date", "rejected_rows"]
+    return W.Star(*[spark.read.parquet(f"{folder}/{name}") for name in names])
 
-def stage_readings(spark: SparkSession, raw: DataFrame, out_dir: str, write_cleaned_csv: bool = True, catalog: bool = True) -> StagingLoad:
-    """Clean raw readings fully, derive columns and replace the staging table.
 
-    Writes the cleaned readings as header CSV (``<out_dir>/cleaned_csv``) and
-    the staging table (``<out_dir>/staging/machine_data``) with one
-    ``load_timestamp`` for the load.  Returns a fresh read of staging.
+def publish_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the staging table with the cleaned readings and write them as header CSV; returns the table's rows.
+
+    All rows carry one ``load_timestamp``, the time of this load.
     """
-    result = C.clean_readings(raw, count_final=False)
-    try:
-        derived = C.derive_reading_columns(result.cleaned)
-        staging = C.to_staging(derived)
-        location = f"{out_dir}/staging/machine_data"
-        if catalog:
-            sinks.create_database(spark, STAGING_DB, f"{out_dir}/staging")
-            stored = sinks.replace_table(staging, STAGING_DB, "machine_data", location)
-        else:
-            stored = sinks.write_parquet(staging, location)
-        if write_cleaned_csv:
-            sinks.write_csv(stored.drop("load_timestamp"), f"{out_dir}/cleaned_csv")
-    finally:
-        result.release()
-    return StagingLoad(stored, result, location)
+    out = warehouse_dir(spark)
+    rows = staged(spark, root).withColumn("load_timestamp", F.localtimestamp().cast("timestamp_ntz"))
+    sinks.create_database(spark, STAGING_DB, f"{out}/staging")
+    stored = sinks.replace_table(rows, STAGING_DB, "machine_data", f"{out}/staging/machine_data")
+    sinks.write_csv(stored.drop("load_timestamp"), f"{out}/cleaned_csv")
+    return stored
 
 
 def append_light_staging(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -78,27 +101,20 @@ def append_light_staging(spark: SparkSession, raw: DataFrame, out_dir: str) -> D
     return rows
 
 
-@dataclass
-class WarehouseLoad:
-    star: W.Star
-    rejected_rows: int
-
-
-def load_warehouse(spark: SparkSession, staging: DataFrame, out_dir: str, seed: int = 42) -> WarehouseLoad:
-    """Create the warehouse and replace its five tables from staging.
+def publish_warehouse(spark: SparkSession, root: str) -> W.Star:
+    """Create the warehouse and replace its five tables; returns them as stored.
 
     Dimensions are written before the fact.  Rows whose keys do not all
     resolve are written to ``rejected_rows`` and counted.
     """
-    star = W.build_star(staging, seed)
-    sinks.create_database(spark, WAREHOUSE_DB, f"{out_dir}/dw", "Star schema of machine operations")
-    stored = {}
-    for name, df in star.tables().items():
-        stored[name] = sinks.replace_table(df, WAREHOUSE_DB, name, f"{out_dir}/dw/{name}", TABLE_COMMENTS[name])
-    rejected = sinks.replace_table(star.rejected, WAREHOUSE_DB, "rejected_rows", f"{out_dir}/dw/rejected_rows")
-    n_rejected = rejected.count()
-    log.info("warehouse load: %d rows dropped for an unresolved key", n_rejected)
-    loaded = W.Star(
+    star, out = stored_star(spark, root), f"{warehouse_dir(spark)}/dw"
+    sinks.create_database(spark, WAREHOUSE_DB, out, "Star schema of machine operations")
+    stored = {
+        name: sinks.replace_table(df, WAREHOUSE_DB, name, f"{out}/{name}", TABLE_COMMENTS[name]) for name, df in star.tables().items()
+    }
+    rejected = sinks.replace_table(star.rejected, WAREHOUSE_DB, "rejected_rows", f"{out}/rejected_rows")
+    log.info("warehouse load: %d rows dropped for an unresolved key", rejected.count())
+    return W.Star(
         stored["fact_machine_operations"],
         stored["dim_product"],
         stored["dim_failure_type"],
@@ -106,21 +122,6 @@ def load_warehouse(spark: SparkSession, staging: DataFrame, out_dir: str, seed:
         stored["dim_date"],
         rejected,
     )
-    return WarehouseLoad(loaded, n_rejected)
-
-
-def staged(spark: SparkSession, root: str) -> DataFrame:
-    """Staging rows of the full cleaning, stored once for each content of the readings."""
-    raw = read_readings(spark, root)
-    folder = stored_once(
-        spark, "staging", [root, content_mark(raw)], lambda out: stage_readings(spark, raw, out, write_cleaned_csv=False, catalog=False)
-    )
-    return spark.read.parquet(f"{folder}/staging/machine_data")
-
-
-def star_from(spark: SparkSession, root: str, numbered: bool = False) -> W.Star:
-    """The star schema of the input readings, built without publishing it."""
-    return W.build_star(staged(spark, root), numbered=numbered)
 
 
 # ---------------------------------------------------------------- jobs
@@ -128,8 +129,7 @@ def star_from(spark: SparkSession, root: str, numbered: bool = False) -> W.Star:
 
 def readings_to_staging(spark: SparkSession, root: str) -> DataFrame:
     """Read raw readings with the declared schema, clean fully and replace staging."""
-    out = stable_dir(spark, "warehouse", root)
-    return stage_readings(spark, read_readings(spark, root), out).staging
+    return publish_staging(spark, root)
 
 
 def readings_light_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -137,14 +137,12 @@ def readings_light_staging(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the rows appended by this run.
     """
-    return append_light_staging(spark, read_readings(spark, root), stable_dir(spark, "warehouse", root))
+    return append_light_staging(spark, read_readings(spark, root), warehouse_dir(spark))
 
 
 def build_star_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the readings and load the star schema; returns the fact."""
-    out = stable_dir(spark, "warehouse", root)
-    staging = stage_readings(spark, read_readings(spark, root), out).staging
-    return load_warehouse(spark, staging, out).star.fact
+    """Load the star schema of the staged readings; returns the fact."""
+    return publish_warehouse(spark, root).fact
 
 
 def failure_etl_run(spark: SparkSession, root: str) -> DataFrame:
@@ -153,9 +151,8 @@ def failure_etl_run(spark: SparkSession, root: str) -> DataFrame:
     The summary reports are small and are logged; the returned row is the
     load summary of the fact just written.
     """
-    out = stable_dir(spark, "warehouse", root)
-    staging = stage_readings(spark, read_readings(spark, root), out).staging
-    star = load_warehouse(spark, staging, out).star
+    publish_staging(spark, root)
+    star = publish_warehouse(spark, root)
     for name, report in summary_reports(star).items():
         log.info("%s:\n%s", name, "\n".join(str(r) for r in report.collect()))
     return W.load_summary(star.fact).select(
@@ -267,12 +264,12 @@ def drop_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows, failures and failure percentage of the loaded fact."""
-    return W.load_summary(star_from(spark, root).fact)
+    return W.load_summary(stored_star(spark, root).fact)
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """The fact with its dimension attributes, one row per fact row."""
-    s = star_from(spark, root, numbered=True)
+    s = stored_star(spark, root)
     return W.star_join(s.fact, s.products, s.failure_types, s.conditions, s.calendar)
 
 
@@ -280,9 +277,8 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Constraint violations of staging and the star schema, per table and rule."""
     from plantline.operators.constraints import check_constraints as check
 
-    staging = staged(spark, root)
-    s = W.build_star(staging)
-    return check(staging, s.fact, s.products, s.failure_types, s.conditions, s.calendar)
+    s = stored_star(spark, root)
+    return check(staged(spark, root), s.fact, s.products, s.failure_types, s.conditions, s.calendar)
 
 
 # ------------------------------------------------------------ reports
@@ -290,55 +286,55 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_rate_by_quality(spark: SparkSession, root: str) -> DataFrame:
     """Failure rate, mean torque and wear per product quality."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.failure_rate_by_quality(s.fact, s.products)
 
 
 def monthly_failure_trend(spark: SparkSession, root: str) -> DataFrame:
     """Operations, failures and rate per month of the drawn dates."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.monthly_failure_trend(s.fact, s.calendar)
 
 
 def failure_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences and share of each failure type."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.failure_distribution(s.fact, s.failure_types)
 
 
 def failure_rate_by_condition(spark: SparkSession, root: str) -> DataFrame:
     """Failure rate per tool condition band with the recommended action."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.failure_rate_by_condition(s.fact, s.conditions)
 
 
 def failure_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Labelled failures and rate per failure type name and category."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.failure_rate_by_type(s.fact, s.failure_types)
 
 
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Operations, failures and rate per quality type."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.quality_summary(s.fact, s.products)
 
 
 def condition_summary(spark: SparkSession, root: str) -> DataFrame:
     """Operations, failures and rate per condition band."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.condition_summary(s.fact, s.conditions)
 
 
 def first_months(spark: SparkSession, root: str) -> DataFrame:
     """Operations and failures of the earliest six months present."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.first_months(s.fact, s.calendar, 6)
 
 
 def failure_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures from the unfiltered failure distribution."""
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     return O.failure_kpis(O.failure_distribution(s.fact, s.failure_types))
 
 
@@ -348,7 +344,7 @@ def slice_report(spark: SparkSession, root: str, chosen: list[str] | None = None
     With no explicit choice every type present is chosen, as the dashboard
     does on first load.
     """
-    s = star_from(spark, root)
+    s = stored_star(spark, root)
     dist = O.failure_distribution(s.fact, s.failure_types).select("failure_type", "occurrences", "pct_of_all")
     if chosen is None:
         chosen = [r[0] for r in dist.select("failure_type").collect()]
@@ -357,10 +353,7 @@ def slice_report(spark: SparkSession, root: str, chosen: list[str] | None = None
 
 def olap_extracts_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the four warehouse reports as CSV files; one row per file."""
-    out = stable_dir(spark, "warehouse", root)
-    staging = stage_readings(spark, read_readings(spark, root), out).staging
-    star = load_warehouse(spark, staging, out).star
-    return export_reports(star, f"{out}/olap")
+    return export_reports(stored_star(spark, root), f"{warehouse_dir(spark)}/olap")
 
 
 def dashboard_view(
@@ -375,7 +368,7 @@ def dashboard_view(
     from plantline.operators.dashboard import dashboard_view as view
 
     out = fresh_dir(spark, "dashboard")
-    export_reports(star_from(spark, root), out)
+    export_reports(stored_star(spark, root), out)
     reports = {name: read_exported_report(spark, out, name) for name in REPORT_SCHEMAS}
     return view(reports, qualities, months, types, conditions)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantline.operators import decisions as A
 from plantline.operators import downtime as D
 from plantline.operators import fleet as R
+from plantline.operators import line_planning as L
 from plantline.operators import timestudy as T
 from plantline.session import fresh_dir
 from plantline.sources import sinks
@@ -57,6 +58,16 @@ def line_balance_study(spark: SparkSession, root: str, takt: float = 60.0) -> Da
     return T.yamazumi(T.task_estimates(_readings(spark, root)), takt)
 
 
+def line_rebalance(spark: SparkSession, root: str) -> DataFrame:
+    """Each task's station now and in the arrangement with the lowest bottleneck that keeps the task order."""
+    return L.rebalance_lines(T.task_estimates(_readings(spark, root)))
+
+
+def station_takt_forecast(spark: SparkSession, root: str, takt: float = 60.0) -> DataFrame:
+    """Mean, spread and P90 of each station's time, and its chance of staying within takt."""
+    return L.station_forecast(T.task_estimates(_readings(spark, root)), takt)
+
+
 def daily_capacity(spark: SparkSession, root: str, shift_seconds: float = 28800.0, target: int = 400) -> DataFrame:
     """Capacity per shift from the bottleneck and the share of days meeting the target."""
     readings = _readings(spark, root)

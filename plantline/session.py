@@ -9,8 +9,10 @@ if the setting is missing the caller has to provide one.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import uuid
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,18 +82,29 @@ def stable_dir(spark: SparkSession, name: str, *identity: str) -> str:
     return f"{shared_dir(spark)}/plantline/{name}-{digest}"
 
 
-def content_mark(df: DataFrame) -> str:
-    """A short mark of a table's rows, whatever their order: equal rows give equal marks."""
-    n, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+def input_mark(spark: SparkSession, *paths: str) -> str:
+    """A short mark of the files below ``paths``: it changes when a file comes, goes or is written anew.
+
+    Only names, sizes and times are read, by Spark's own file listing.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    n, total = files.agg(F.count("*"), F.sum(mark)).first()
     return f"{n}-{total}"
 
 
+def code_mark(*modules: ModuleType) -> str:
+    """A short mark of the modules' source, for results that must not outlive the logic that made them."""
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode("utf-8")).hexdigest()[:12]
+
+
 def stored_once(spark: SparkSession, name: str, identity: list[str], build: Callable[[str], None]) -> str:
     """The folder of a result that is built only if no earlier run left it.
 
     ``build`` fills a new folder, which is then renamed to a name derived from
-    ``identity``.  A build that fails is never taken for a result, and of two
-    runs at once the first to finish provides it.
+    ``identity``, which should name the input and the logic.  A build that
+    fails is never taken for a result, and of two runs at once the first to
+    finish provides it.
     """
     final = spark._jvm.org.apache.hadoop.fs.Path(stable_dir(spark, name, *identity))
     files = final.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -7,11 +7,18 @@ results (a handful of aggregated rows) are written as a single file.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Versions of each table that a load keeps, of those written by this run.
+KEPT_VERSIONS = 2
+
+#: Version folders that this run wrote, by table location, oldest first.
+_written_versions: dict[str, list[str]] = defaultdict(list)
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Header CSV written in parallel; padding inside values is kept."""
@@ -51,8 +58,10 @@ def replace_table(df: DataFrame, database: str, table: str, location: str, comme
     """Store ``df`` as a new version of a Parquet catalog table, then switch the table to it.
 
     Each version has a folder of its own below ``location``, so results that
-    still read an earlier version stay valid, and a load that fails part-way
-    leaves the table as it was.  Returns a read of the new version.
+    still read the version before stay valid, and a load that fails part-way
+    leaves the table as it was.  Older versions of the same run are removed;
+    those of other runs are left to their owner.  Returns a read of the new
+    version.
     """
     spark = df.sparkSession
     full = f"`{database}`.`{table}`"
@@ -66,6 +75,11 @@ def replace_table(df: DataFrame, database: str, table: str, location: str, comme
     if comment:
         spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('comment' = '" + comment.replace("'", "''") + "')")
     spark.catalog.refreshTable(f"{database}.{table}")
+    written = _written_versions[location]
+    written.append(version)
+    while len(written) > KEPT_VERSIONS:
+        oldest = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        oldest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(oldest, True)
     return stored
 
 
@@ -78,7 +92,7 @@ def append_table(df: DataFrame, database: str, table: str, location: str, column
     spark = df.sparkSession
     rows = df.withColumnsRenamed(columns or {})
     if not spark.catalog.tableExists(f"{database}.{table}"):
-        replace_table(rows.limit(0), database, table, location)
+        replace_table(spark.createDataFrame([], rows.schema), database, table, location)
     stored = spark.table(f"{database}.{table}").columns
     if set(stored) != set(rows.columns):
         raise ValueError(f"columns {sorted(rows.columns)} do not match those of {database}.{table}: {sorted(stored)}")

@@ -65,6 +65,12 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str]
     return df
 
 
+def read_stored_table(spark: SparkSession, database: str, table: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """Read a catalog table by its name, optionally only some columns."""
+    df = spark.table(f"`{database}`.`{table}`")
+    return df if columns is None else df.select(*columns)
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select ``names`` from ``df``; fail when one is missing.
 

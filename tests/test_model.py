@@ -146,7 +146,8 @@ def test_roc_auc_matches_pairs(spark):
 def test_one_class_gives_null_auc(spark):
     s = _scored(spark, [1, 1], [0.2, 0.7])
     assert K.roc_auc(s).first()["auc"] is None
-    assert K.roc_curve(s).count() == 0
+    # Without negatives there is no false positive rate.
+    assert [r.fpr for r in K.roc_curve(s).collect()] == [None] * 3
 
 
 def test_confusion_and_report(spark):

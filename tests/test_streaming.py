@@ -6,9 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from plantline.operators import model as M
+from plantline.operators.clean import derive_reading_columns
 from plantline.sources.tables import RAW_READINGS_SCHEMA
 from plantline.streaming import ingest as I
 from plantline.streaming import windows as W
+from plantline.streaming.scoring import start_failure_scoring
 
 
 def _reading(rid, air=300.0, proc=310.0, rpm=1500, torque=40.0, wear=10, label=0, twf=0, hdf=0):
@@ -92,3 +95,32 @@ def test_quarantine_counts_survive_restarts_and_repeated_batches(spark, tmp_path
     assert {r.rule: r.held_back for r in I.quarantine_totals(table).collect()} == want
     # A micro-batch that ran twice before it was committed has written its rows twice.
     assert {r.rule: r.held_back for r in I.quarantine_totals(table.unionByName(table)).collect()} == want
+
+
+def test_scores_survive_a_restart(spark, tmp_path):
+    history = [_reading(i, torque=20.0 + i % 50, wear=i % 200, label=int(i % 50 > 40)) for i in range(400)]
+    raw = spark.createDataFrame(history, RAW_READINGS_SCHEMA)
+    rows = M.assemble_features(derive_reading_columns(raw))
+    scaler = M.fit_scaler(rows)
+    model = M.train_failure_model(M.standardize(scaler, rows), M.BoostingParams(max_iter=3), validation=None)
+    scaler.save(str(tmp_path / "scaler"))
+    model.save(str(tmp_path / "model"))
+
+    def score_what_is_there():
+        paths = [str(tmp_path / name) for name in ("source", "scaler", "model", "scores", "checkpoint")]
+        query = start_failure_scoring(spark, *paths, files_per_batch=1)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    source = str(tmp_path / "source")
+    _write(spark, history[:150] + [_reading(900, rpm=0), (901, "X1", "X", *history[0][3:])], source)
+    score_what_is_there()
+    _write(spark, history[100:300], source)
+    _write(spark, history[250:], source)
+    score_what_is_there()
+    score_what_is_there()
+    scores = {r.record_id: r for r in spark.read.parquet(str(tmp_path / "scores")).collect()}
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == len(scores) == 400
+    at_once = {r.record_id: r for r in M.score(model, M.standardize(scaler, rows)).collect()}
+    assert all(r.probability == at_once[i].probability and r.prediction == int(r.probability >= 0.5) for i, r in scores.items())
+    assert sum(r.prediction == int(i % 50 > 40) for i, r in scores.items()) > 390
