@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantline.llm.stretches import forget_stretches
+
 #: Labelled documents per language that the model is fitted on, about.
 FIT_DOCUMENTS = 4_000
 #: Trigrams are hashed to 2**BITS features, which bounds the model.
@@ -227,3 +229,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(label, "doc_id long, lang string, score double, known double, spans array<struct<start: int, end: int, lang: string>>")
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel, least: float) -> DataFrame:
+    """The rows of ``docs`` whose text has at least the share ``least`` of its letters in languages that the model knows.
+
+    Rows stay where they are and keep all columns.  Null texts and texts without letters go.
+    """
+    text = docs.columns.index("text")
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_stretches()
+        for batch in batches:
+            known = (known for _, _, known, _ in model.identify([t or "" for t in batch.column(text).to_pylist()]))
+            yield batch.filter(pa.array([share >= least and share > 0 for share in known], pa.bool_()))
+
+    return docs.mapInArrow(chosen, docs.schema)

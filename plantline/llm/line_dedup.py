@@ -19,14 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantline.llm.storage import stored
+from plantline.llm.storage import by_id, stored
 
 #: White space between words.
 SPACES = " \t\n\x0b\x0c\r"
 #: White space within a line.
 GAPS = SPACES.replace("\n", "")
-#: Up to this many ids of documents with repeats (about 50 bytes each) are broadcast; beyond it Spark shuffles.
-BROADCAST_IDS = 1_000_000
 
 RANGE = "struct<first: int, last: int, start: int, end: int>"
 
@@ -35,11 +33,6 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(SPACES)), r"\s+")
 
 
-def _by_id(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids = ids.select("doc_id")
-    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
-
-
 def _width(min_words: int) -> int:
     """Words that an anchor stands for."""
     return max(1, min_words // 6)
@@ -98,7 +91,7 @@ def windows(texts: DataFrame, min_words: int) -> DataFrame:
     spans = F.zip_with(first, last, lambda a, b: F.struct((a["before"] + 1).alias("first"), (b["after"] - reach).alias("last")))
     spans = F.concat(F.filter(spans, lambda s: s["first"] <= s["last"]), "others")
     repeated = stored(rows.select("doc_id", spans.alias("spans")).where(F.size("spans") > 0), "repeated-anchors")
-    rows = _by_id(texts, repeated, "left_semi").join(repeated, "doc_id").select("doc_id", "spans", _words(F.col("text")).alias("words"))
+    rows = by_id(texts, repeated, "left_semi").join(repeated, "doc_id").select("doc_id", "spans", _words(F.col("text")).alias("words"))
 
     def named(i: Column) -> Column:
         window = F.slice("words", i + 1, min_words)
@@ -142,6 +135,36 @@ def _deleted(run: Column) -> Column:
     return F.get(F.transform(F.array(span), extent), F.lit(0))
 
 
+def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """``doc_id`` and the ``runs`` of words (``first``, ``last``, from 0) to delete, for documents with repeats; see ``remove_repeated_lines``."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    copies = whole_copies(texts)
+    n_words = F.size(_words(F.col("text")))
+    whole = F.array(F.struct(F.lit(0).alias("first"), (n_words - 1).alias("last"))).alias("runs")
+    runs = by_id(texts, copies, "left_semi").where(n_words >= min_words).select("doc_id", whole)
+    return stored(runs.unionByName(repeated_runs(by_id(texts, copies, "left_anti"), min_words)), "repeated-runs")
+
+
+def without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, ``n_lines`` and ``removed`` of the documents that ``runs`` names; see ``remove_repeated_lines``."""
+    rows = by_id(docs.select(F.col("doc_id").cast("long"), "text"), runs, "left_semi").join(runs, "doc_id")
+    # Each word with the white space after it.
+    rows = rows.withColumn("words", F.split(F.ltrim("text", F.lit(SPACES)), r"(?<=\s)(?=\S)"))
+    rows = rows.withColumn("removed", F.transform("runs", _deleted).cast(f"array<{RANGE}>"))
+
+    def kept(r: Column, n: Column) -> Column:
+        begin = F.when(n > 0, F.get("removed", n - 1)["end"]).otherwise(0)
+        return F.substring("text", begin + 1, r["start"] - begin)
+
+    rest = F.substring("text", F.element_at("removed", -1)["end"] + 1, F.length("text"))
+    left = F.concat(F.array_join(F.transform("removed", kept), ""), rest)
+    return rows.select("doc_id", left.alias("text"), _line_count(F.col("text")).alias("n_lines"), "removed")
+
+
+def _line_count(text: Column) -> Column:
+    return F.when(text.isNull(), 0).otherwise(F.size(F.split(text, "\n")))
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Texts without the passages of at least ``min_words`` words that an earlier place has.
 
@@ -155,22 +178,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     has the ``first`` and ``last`` line it touches, from 0, and its characters
     from ``start`` up to ``end``.  A null text stays null with no lines.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    copies = whole_copies(texts)
-    n_words = F.size(_words(F.col("text")))
-    whole = F.array(F.struct(F.lit(0).alias("first"), (n_words - 1).alias("last"))).alias("runs")
-    runs = _by_id(texts, copies, "left_semi").where(n_words >= min_words).select("doc_id", whole)
-    runs = stored(runs.unionByName(repeated_runs(_by_id(texts, copies, "left_anti"), min_words)), "repeated-runs")
-    rows = _by_id(texts, runs, "left_semi").join(runs, "doc_id").unionByName(_by_id(texts, runs, "left_anti"), allowMissingColumns=True)
-    # Each word with the white space after it.
-    rows = rows.withColumn("words", F.when(F.col("runs").isNotNull(), F.split(F.ltrim("text", F.lit(SPACES)), r"(?<=\s)(?=\S)")))
-    rows = rows.withColumn("removed", F.coalesce(F.transform("runs", _deleted).cast(f"array<{RANGE}>"), F.array().cast(f"array<{RANGE}>")))
-
-    def kept(r: Column, n: Column) -> Column:
-        begin = F.when(n > 0, F.get("removed", n - 1)["end"]).otherwise(0)
-        return F.substring("text", begin + 1, r["start"] - begin)
-
-    rest = F.substring("text", F.element_at("removed", -1)["end"] + 1, F.length("text"))
-    left = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.concat(F.array_join(F.transform("removed", kept), ""), rest))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))
-    return rows.select("doc_id", left.alias("text"), n_lines.alias("n_lines"), "removed")
+    runs = find_repeats(docs, min_words)
+    others = by_id(docs.select(F.col("doc_id").cast("long"), "text"), runs, "left_anti")
+    nothing = F.array().cast(f"array<{RANGE}>").alias("removed")
+    return without_runs(docs, runs).unionByName(others.select("doc_id", "text", _line_count(F.col("text")).alias("n_lines"), nothing))

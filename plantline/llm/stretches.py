@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from weakref import WeakSet
 
 #: Results kept per generation; two generations live at a time.
 KEPT_STRETCHES = 300_000
@@ -29,9 +30,13 @@ def stretches(text: str) -> list[str]:
 class Kept(dict):
     """Results by stretch, computed on first use; rarely used ones fall out."""
 
+    __hash__ = object.__hash__
+    living: WeakSet[Kept] = WeakSet()
+
     def __init__(self, compute: Callable[[str], object]):
         super().__init__()
         self.compute, self.older = compute, {}
+        Kept.living.add(self)
 
     def __missing__(self, stretch: str):
         value = self.older.get(stretch)
@@ -43,3 +48,10 @@ class Kept(dict):
                 self.clear()
             self[stretch] = value
         return value
+
+
+def forget_stretches() -> None:
+    """Drop all kept results of this Python worker, which Spark may reuse for other work."""
+    for kept in Kept.living:
+        kept.clear()
+        kept.older = {}

@@ -43,3 +43,18 @@ def test_texts_without_any_label_stay(spark):
     texts = ["some words", "слова", "12 34", "", None]
     docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
+
+
+def test_extra_columns_and_repeated_rows(spark):
+    rng = random.Random(3)
+    texts = [" ".join(sentence(rng, "aa", 80) for _ in range(2)) for _ in range(3)]
+    texts.append(texts[0][: len(texts[0]) // 2] + " " + sentence(rng, "aa", 30))
+    rows = [(i, t, "aa", "s", len(t), "x", 1.5, None) for i, t in enumerate(texts) for _ in range(2)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", left string, runs double, removed string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, ""), "stage")
+        found = docs.collect()
+        assert docs.columns[5:] == ["left", "runs", "removed"] and all(tuple(r)[5:] == ("x", 1.5, None) for r in found)
+        assert {r.doc_id for r in found} == {0, 1, 2, 3} and len(found) <= len(rows)
+    empty = spark.createDataFrame([], docs.schema)
+    assert all(stage(spark, empty, "").count() == 0 for _, stage in corpus_pipeline.STAGES)
