@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.llm.language import fit_languages, identify_languages
-from plantline.llm.line_dedup import remove_repeated_lines
+from plantline.llm.language import fit_languages, in_known_languages
+from plantline.llm.line_dedup import find_repeats, without_runs
 from plantline.llm.near_dedup import near_duplicates
 from plantline.llm.packing import pack_documents
-from plantline.llm.storage import stored
+from plantline.llm.storage import by_id, stored
 from plantline.sources.tables import read_table
 
 #: A document stays if at least this share of its letters is in learned languages.
@@ -24,30 +24,43 @@ LEAST_KNOWN = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts without letters and texts that no learned language accounts for.
 
-    If no document is labelled, there is nothing to learn, and all texts with letters stay.
+    If no document is labelled, there is nothing to learn, and all texts with
+    letters stay.  Null and empty texts go.  Repeated rows and extra columns stay.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).where(F.col("known") >= LEAST_KNOWN)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return in_known_languages(docs, model, LEAST_KNOWN)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Delete passages that an earlier document has; documents with nothing else go."""
-    left = remove_repeated_lines(docs).where("size(removed) = 0 or trim(text) <> ''").select("doc_id", F.col("text").alias("left"))
-    changed = docs.drop("text", "n_chars").join(left, "doc_id").withColumnRenamed("left", "text")
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Delete passages that an earlier document has; documents with nothing else go.
+
+    Only documents that change are moved.  Of those, rows that share a
+    ``doc_id`` become one.  Null and empty texts and extra columns stay.
+    """
+    runs = find_repeats(docs)
+    changed = stored(without_runs(docs, runs).select("doc_id", "text"), "changed-texts").where("trim(text) <> ''").dropDuplicates(["doc_id"])
+    about = by_id(docs.drop("text", "n_chars"), runs, "left_semi").dropDuplicates(["doc_id"])
+    shorter = about.join(changed, "doc_id").withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return by_id(docs, runs, "left_anti").unionByName(shorter)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Null and empty texts are no copies and stay, as do rows that share the
+    ``doc_id`` of a kept document, and extra columns.
+    """
+    dropped = stored(near_duplicates(docs).where("not kept").select("doc_id"), "near-copies")
+    return by_id(docs, dropped, "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every token of the remaining documents in a training sequence."""
+    """Place every token of the remaining documents in a training sequence.
+
+    A null text counts as empty: its only token is the one that ends a document.
+    """
     return pack_documents(docs)
 
 
@@ -60,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table below ``root``."""
+    """Apply all stages to the ``documents`` table below ``root``; an empty table gives no sequences."""
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), f"stage-{name.replace(' ', '-')}")
