@@ -8,10 +8,9 @@ the row filters that use them stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plantline.functions import readings as R
@@ -106,70 +105,57 @@ def remove_iqr_outliers(df: DataFrame, cols: list[str] = IQR_COLUMNS, factor: fl
 
 
 @dataclass
-class CleaningResult:
-    """Cleaned rows plus what each stage did."""
+class Cleaning:
+    """Cleaned rows, and what each stage did, counted while its rows pass by."""
 
     cleaned: DataFrame
-    raw_rows: int
-    deduped_rows: int
     medians: dict
-    nulls_filled: dict
-    valid_rows: int
-    fences: dict = field(default_factory=dict)
-    iqr_rows: dict = field(default_factory=dict)
-    final_rows: int | None = None
-    _persisted: list = field(default_factory=list)
-
-    def release(self) -> None:
-        """Drop the cached intermediate rows."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
-
-def clean_readings(raw: DataFrame, factor: float = 3.0, count_final: bool = True) -> CleaningResult:
-    """Run the full cleaning and record each stage.
-
-    The de-duplicated rows are cached because medians, fences and the final
-    rows are all computed from them; a lost cached block is recomputed from
-    the scan.  Each stage's statistics and its row count come from one
-    aggregate over the rows it starts from.  Call ``release`` after the
-    cleaned rows have been written.
-    """
-    raw_rows = raw.count()
-    deduped = drop_duplicates(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = deduped.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{c}") for c in MEASURES],
-    ).first()
+    fences: dict
+    entering: dict  # rows that reached each fence
+    leaving: Observation
+
+    def audit(self, counts: dict) -> list[tuple]:
+        """``(stage, column_name, rows, value, lower, upper)`` of every stage, once ``cleaned`` has been written.
+
+        ``counts`` are those of :func:`write_distinct`.
+        """
+        # Spark drops the counting from a plan that turns out to be empty; a column without values has no fences.
+        empty = self.fences[IQR_COLUMNS[0]][0] is None
+        kept = [0 if empty else counted.get["rows"] for counted in (*(self.entering[c] for c in IQR_COLUMNS), self.leaving)]
+        rows = [("dedupe", "*", counts["raw"] - counts["rows"], None, None, None)]
+        rows += [("impute", c, counts[c], self.medians[c], None, None) for c in MEASURES]
+        rows.append(("valid", "*", counts["rows"] - kept[0], None, None, None))
+        rows += [("iqr", c, before - after, None, *self.fences[c]) for c, before, after in zip(IQR_COLUMNS, kept, kept[1:])]
+        return [*rows, ("final", "*", kept[-1], None, None, None)]
+
+
+AUDIT_SCHEMA = "stage string, column_name string, rows bigint, value double, lower double, upper double"
+
+
+def write_distinct(raw: DataFrame, path: str) -> dict:
+    """Write the distinct rows; returns the number of ``raw`` rows, of distinct ``rows`` and of missing values per measurement."""
+    if raw.isEmpty():
+        raw.write.parquet(path)
+        return dict.fromkeys(["raw", "rows", *MEASURES], 0)
+    before, after = Observation(), Observation()
+    missing = [F.count_if(F.col(c).isNull()).alias(c) for c in MEASURES]
+    distinct = drop_duplicates(raw.observe(before, F.count("*").alias("rows")))
+    distinct.observe(after, F.count("*").alias("rows"), *missing).write.parquet(path)
+    return {"raw": before.get["rows"], **after.get}
+
+
+def clean_readings(deduped: DataFrame, factor: float = 3.0) -> Cleaning:
+    """Impute, validate and fence distinct readings; ``deduped`` is read for every statistic and should be stored."""
     medians = column_medians(deduped, MEASURES)
-    nulls = {c: stats[f"_nulls_{c}"] for c in MEASURES}
     kept = filter_valid(impute_median(deduped, MEASURES, medians))
-    fences, rows_before = {}, {}
+    fences, entering = {}, {}
     for column in IQR_COLUMNS:
-        rows_before[column] = kept.count()
-        lo, hi = iqr_fences(kept, column, factor)
-        if lo is None:
-            fences[column] = (None, None)
-            continue
-        fences[column] = (lo, hi)
-        kept = kept.filter(F.col(column).between(F.lit(lo), F.lit(hi)))
-    final_rows = kept.count() if count_final else None
-    # Rows left after each fence: the next stage's starting count, then the final count.
-    after = list(rows_before.values())[1:] + [final_rows]
-    iqr_rows = {c: (rows_before[c], n) for c, n in zip(IQR_COLUMNS, after)}
-    return CleaningResult(
-        cleaned=kept,
-        raw_rows=raw_rows,
-        deduped_rows=stats["_rows"],
-        medians=medians,
-        nulls_filled=nulls,
-        valid_rows=rows_before[IQR_COLUMNS[0]],
-        fences=fences,
-        iqr_rows=iqr_rows,
-        final_rows=final_rows,
-        _persisted=[deduped],
-    )
+        entering[column] = Observation()
+        lo, hi = fences[column] = iqr_fences(kept.observe(entering[column], F.count("*").alias("rows")), column, factor)
+        if lo is not None:
+            kept = kept.filter(F.col(column).between(F.lit(lo), F.lit(hi)))
+    leaving = Observation()
+    return Cleaning(kept.observe(leaving, F.count("*").alias("rows")), medians, fences, entering, leaving)
 
 
 def derive_reading_columns(df: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ by one task is one document, never a whole table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,18 @@ def render(docs: DataFrame, fmt: str, as_of: str | None = None) -> DataFrame:
 def export_documents(docs: DataFrame, path: str, fmt: str, as_of: str | None = None) -> None:
     """Write every document in ``fmt`` as a text file of its own, in the folder ``<path>/doc_id=<id>``.
 
-    ``path`` must not exist yet.
+    Meant for a selection of documents; :func:`export_table` writes whole
+    collections.  ``path`` must not exist yet.
     """
     render(docs, fmt, as_of).select("doc_id", "content").write.partitionBy("doc_id").text(path)
+
+
+def export_table(docs: DataFrame, path: str, formats: tuple[str, ...] = FORMATS, as_of: str | None = None) -> DataFrame:
+    """Write every document in each of ``formats``, many to a Parquet file, and read them back.
+
+    One row per document and format with the rendered ``content``; readers that
+    want one format read only its folder.  ``path`` must not exist yet.
+    """
+    rendered = [render(docs, fmt, as_of) for fmt in formats]
+    reduce(DataFrame.unionByName, rendered).write.partitionBy("format").parquet(path)
+    return docs.sparkSession.read.parquet(path)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from plantline.functions.rounding import safe_divide
+from plantline.operators.stats import running_totals
 
 UNCATEGORIZED = "Uncategorized"
 
@@ -124,21 +124,15 @@ def factor_totals(downtime: DataFrame) -> DataFrame:
 def pareto(totals: DataFrame, cutoff: float = 0.80) -> DataFrame:
     """Rank, running total, running share and the vital few of per-factor totals.
 
-    Ranked by total descending, ties by factor text ascending.  The window
-    runs over the per-factor totals, one row per factor.  A zero overall
+    Ranked by total descending, ties by factor text ascending.  Factors are free
+    text, so there may be many; no task holds all of them.  A zero overall
     total gives NULL shares and no vital factors.
     """
-    order = Window.orderBy(F.desc("total_minutes"), F.asc("factor"))
-    running = F.sum("total_minutes").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    grand = F.sum("total_minutes").over(Window.partitionBy())
-    out = totals.select(
-        "factor",
-        F.row_number().over(order).cast("int").alias("rank"),
-        "total_minutes",
-        running.alias("cumulative_minutes"),
-        grand.alias("_grand"),
-    )
-    share = F.when(F.col("_grand") != 0, F.col("cumulative_minutes") / F.col("_grand"))
+    order = [F.desc("total_minutes"), F.asc("factor")]
+    summed = running_totals(totals.select("factor", "total_minutes", F.lit(1).alias("one")), order, ["total_minutes", "one"])
+    grand = summed.agg(F.max_by("cum_total_minutes", "cum_one")).first()[0]
+    out = summed.select("factor", F.col("cum_one").cast("int").alias("rank"), "total_minutes", F.col("cum_total_minutes").alias("cumulative_minutes"))
+    share = F.col("cumulative_minutes") / F.lit(grand) if grand else F.lit(None).cast("double")
     return out.select(
         "factor",
         "rank",

@@ -1,4 +1,4 @@
-"""Exact quantiles that scale with the number of rows and with common values.
+"""Exact quantiles and running totals that scale with the number of rows and with common values.
 
 Values are counted first, so a value that fills a third of the table is one
 row.  Running totals over the counts then place the two order statistics
@@ -9,7 +9,7 @@ whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.session import shared_dir
@@ -58,3 +58,23 @@ def exact_percentiles(df: DataFrame, cols: list[str], probabilities: list[float]
     rows = exact_quantiles(stacked.select("c.*"), ["name"], "value", probabilities).collect()
     found = {r["name"]: [r[f"q_{i}"] for i in range(len(probabilities))] for r in rows}
     return {c: found.get(c, [None] * len(probabilities)) for c in cols}
+
+
+def running_totals(df: DataFrame, order: list[Column], cols: list[str]) -> DataFrame:
+    """Add ``cum_<c>``: totals of ``cols`` over the rows up to and including each row in the given order.
+
+    The order should be unique.  Rows are range-partitioned and checkpointed,
+    each partition sums its own, and the totals of the partitions before it, one
+    row per partition, are broadcast back.
+    """
+    shared_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = local.select("*", *[F.sum(c).over(within).alias(f"_cum_{c}") for c in cols])
+    totals = local.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols])
+    return summed.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *[(F.col(f"_cum_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols]
+    )

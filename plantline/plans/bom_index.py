@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.operators import bom as B
+from plantline.operators import text_index as X
 from plantline.session import code_mark, fresh_dir, input_mark, stored_once
 from plantline.sources import sinks
 from plantline.sources.tables import read_table, table_path
@@ -19,8 +20,6 @@ from plantline.sources.tables import read_table, table_path
 log = logging.getLogger(__name__)
 
 INDEX_PARTS = ("records", "classes", "headers", "scanned", "header_texts")
-#: Up to this many changed files are named in the scan of the cells.
-NAMED_FILES = 1_000
 
 DEFAULT_SEARCH = "bracket"
 DEFAULT_LOOKUP = "VT-"
@@ -40,11 +39,31 @@ def current_index(spark: SparkSession, root: str) -> B.BomIndex:
         for part in INDEX_PARTS:
             getattr(index, part).write.parquet(f"{folder}/{part}")
 
-    mark = input_mark(spark, table_path(root, "workbook_files"), table_path(root, "sheet_cells"))
-    folder = stored_once(spark, "bom-index", [root, mark, code_mark(B)], build)
+    folder = stored_once(spark, "bom-index", _state(spark, root), build)
     return B.BomIndex(*[spark.read.parquet(f"{folder}/{part}") for part in INDEX_PARTS])
 
 
+def _state(spark: SparkSession, root: str) -> list[str]:
+    mark = input_mark(spark, table_path(root, "workbook_files"), table_path(root, "sheet_cells"))
+    return [root, mark, code_mark(B, X)]
+
+
+def search_index(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Records in blocks, the lists of records by piece, and the header texts with the blocks of their sheet; stored once."""
+
+    def build(folder: str) -> None:
+        index = current_index(spark, root)
+        X.in_blocks(index.records, ["file_path", "sheet_name", "row_no"]).write.partitionBy("block").parquet(f"{folder}/records")
+        records = spark.read.parquet(f"{folder}/records")
+        X.piece_lists(records, B.LOOKUP_FIELDS).write.parquet(f"{folder}/pieces")
+        blocks = records.select(*B.SHEET_KEYS, "block").distinct()
+        index.header_texts.join(blocks, B.SHEET_KEYS).write.parquet(f"{folder}/texts")
+
+    folder = stored_once(spark, "bom-search", _state(spark, root), build)
+    records, pieces, texts = (spark.read.parquet(f"{folder}/{part}") for part in ("records", "pieces", "texts"))
+    return records, pieces, texts
+
+
 def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Workbooks of the latest scan with sheet and cell counts and read errors."""
     files, cells = _tables(spark, root)
@@ -82,28 +101,37 @@ def write_index(index: B.BomIndex, out_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def bom_index_build(spark: SparkSession, root: str) -> DataFrame:
-    """Index the latest scan: write records and classes, export the records as CSV."""
-    out = fresh_dir(spark, "bom-index")
-    records, _ = write_index(current_index(spark, root), out)
-    sinks.write_csv(records.drop("modified_at"), f"{out}/export_csv")
-    return records.drop("modified_at")
+    """Index the latest scan: store records and classes, export the records as CSV."""
+    records = current_index(spark, root).records.drop("modified_at")
+    sinks.write_csv(records, f"{fresh_dir(spark, 'bom-index')}/export_csv")
+    return records
+
+
+def store_cells(files: DataFrame, cells: DataFrame, path: str) -> DataFrame:
+    """Store cells in one folder per scan, that of the scan which first saw their workbook version.
+
+    A decoder that only reads new and changed files appends to this layout by
+    itself: what it decodes for a scan is that scan's folder.
+    """
+    identities = files.groupBy("file_path", "size_bytes", "modified_at").agg(F.min("scan_no").alias("first_scan"))
+    first_seen = identities.select("file_path", "modified_at", "first_scan").distinct()
+    cells.join(first_seen, ["file_path", "modified_at"]).write.partitionBy("first_scan").parquet(path)
+    return cells.sparkSession.read.parquet(path)
 
 
 def refresh_index(old_records: DataFrame, old_classes: DataFrame, old_texts: DataFrame, old_manifest: DataFrame, new_manifest: DataFrame, cells: DataFrame) -> tuple[B.BomIndex, dict]:
     """Reuse the index of unchanged files and index only new or changed ones.
 
     A file's identity is path, size and modification time.  Unchanged files
-    keep their records and class; cells are read only for new or changed
-    versions; paths missing from the new manifest disappear.
+    keep their records and class; paths missing from the new manifest
+    disappear.  ``cells`` should hold the cells of new and changed files only;
+    others are left out.
     """
     ident = ["file_path", "size_bytes", "modified_at"]
     old_ids = old_manifest.select(*ident).distinct()
     new_ids = new_manifest.select(*ident, "read_error")
     kept = new_ids.join(old_ids, ident, "left_semi")
     todo = new_manifest.join(old_ids, ident, "left_anti")
-    changed = [r[0] for r in todo.select("file_path").distinct().limit(NAMED_FILES + 1).collect()]
-    if len(changed) <= NAMED_FILES:
-        cells = cells.filter(F.col("file_path").isin(changed))
     fresh = B.build_index(todo, cells)
     kept_versions = kept.select("file_path", "modified_at")
     records = old_records.join(kept_versions, ["file_path", "modified_at"], "left_semi").unionByName(fresh.records)
@@ -127,9 +155,10 @@ def bom_index_refresh(spark: SparkSession, root: str) -> DataFrame:
     first = files.filter(F.col("scan_no") == 1)
     second = files.filter(F.col("scan_no") == 2)
     base = fresh_dir(spark, "bom-index")
-    old_records, old_classes = write_index(B.build_index(first, cells), f"{base}/v1")
+    cells = store_cells(files, cells, f"{base}/cells")
+    old_records, old_classes = write_index(B.build_index(first, cells.where("first_scan = 1")), f"{base}/v1")
     old_texts = spark.read.parquet(f"{base}/v1/header_texts")
-    index, counts = refresh_index(old_records, old_classes, old_texts, first, second, cells)
+    index, counts = refresh_index(old_records, old_classes, old_texts, first, second, cells.where("first_scan = 2"))
     log.info("index refresh: %s", counts)
     records, _ = write_index(index, f"{base}/v2")
     return records.drop("modified_at")
@@ -151,21 +180,18 @@ def bom_change_report(spark: SparkSession, root: str) -> DataFrame:
     return B.changed_items(old, new)
 
 
-def _records_and_texts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    index = current_index(spark, root)
-    return index.records, index.header_texts
-
-
 def bom_search(spark: SparkSession, root: str, q: str = DEFAULT_SEARCH) -> DataFrame:
-    """Free-text search over the current index."""
-    records, texts = _records_and_texts(spark, root)
-    return B.search(records, texts, q).select("file_path", "sheet_name", "row_no", "item_number", "bom_number", "product_name")
+    """Free-text search over the current index; only records that may match are read."""
+    records, pieces, texts = search_index(spark, root)
+    likely = X.likely_records(records, pieces, q.strip().lower())
+    return B.search(records, texts, q, likely).select("file_path", "sheet_name", "row_no", "item_number", "bom_number", "product_name")
 
 
 def quick_lookup(spark: SparkSession, root: str, value: str = DEFAULT_LOOKUP, mode: str = "contains") -> DataFrame:
-    """A value anywhere in the records, or exactly by item or BOM number."""
-    records = current_index(spark, root).records
-    return B.quick_lookup(records, value, mode).select("file_path", "sheet_name", "row_no", "item_number", "bom_number")
+    """A value anywhere in the records, or exactly by item or BOM number; only records that may match are read."""
+    records, pieces, _ = search_index(spark, root)
+    likely = X.likely_records(records, pieces, value.strip().lower())
+    return B.quick_lookup(likely, value, mode).select("file_path", "sheet_name", "row_no", "item_number", "bom_number")
 
 
 def batch_find(spark: SparkSession, root: str, text: str = DEFAULT_CODES) -> DataFrame:

@@ -53,17 +53,37 @@ def readings_state(spark: SparkSession, root: str) -> list[str]:
     return [root, input_mark(spark, table_path(root, "machine_readings")), code_mark(C, R, stats, tables)]
 
 
-def staged(spark: SparkSession, root: str) -> DataFrame:
-    """Staging rows of the full cleaning, stored once for each state of the readings."""
+def distinct_readings(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    """The readings without exact repeats, and the counts of that step; stored once for each state of the readings."""
+
+    def build(folder: str) -> None:
+        counts = C.write_distinct(read_readings(spark, root), f"{folder}/rows")
+        spark.createDataFrame([counts], ", ".join(f"{name} long" for name in counts)).write.parquet(f"{folder}/counts")
+
+    folder = stored_once(spark, "distinct-readings", readings_state(spark, root), build)
+    return spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/counts").first().asDict()
+
+
+def _cleaned(spark: SparkSession, root: str) -> str:
+    """The folder of the fully cleaned rows and of their audit, stored once for each state of the readings."""
 
     def build(folder: str) -> None:
-        result = C.clean_readings(read_readings(spark, root), count_final=False)
-        try:
-            C.to_staging(C.derive_reading_columns(result.cleaned)).write.parquet(folder)
-        finally:
-            result.release()
+        deduped, counts = distinct_readings(spark, root)
+        result = C.clean_readings(deduped)
+        C.to_staging(C.derive_reading_columns(result.cleaned)).write.parquet(f"{folder}/rows")
+        spark.createDataFrame(result.audit(counts), C.AUDIT_SCHEMA).coalesce(1).write.parquet(f"{folder}/audit")
+
+    return stored_once(spark, "staging", readings_state(spark, root), build)
+
+
+def staged(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows of the full cleaning."""
+    return spark.read.parquet(f"{_cleaned(spark, root)}/rows")
+
 
-    return spark.read.parquet(stored_once(spark, "staging", readings_state(spark, root), build))
+def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed per cleaning stage, values filled, medians and fences, as counted while staging was written."""
+    return spark.read.parquet(f"{_cleaned(spark, root)}/audit")
 
 
 def stored_star(spark: SparkSession, root: str) -> W.Star:

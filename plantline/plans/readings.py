@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantline.functions import readings as R
 from plantline.operators import clean as C
 from plantline.operators import profile as P
-from plantline.plans.failure_warehouse import staged
+from plantline.plans.failure_warehouse import distinct_readings, staged
 from plantline.sources.tables import read_readings, read_table
 
 CORRELATION_COLUMNS = [
@@ -63,7 +63,7 @@ def describe_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, root: str, column: str = "quality_type", group: str | None = None) -> DataFrame:
     """Counts and percentages of a categorical column after de-duplication."""
-    return P.value_counts(C.drop_duplicates(read_readings(spark, root)), column, group)
+    return P.value_counts(distinct_readings(spark, root)[0], column, group)
 
 
 def target_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -96,47 +96,27 @@ def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Raw readings without exact repeated rows."""
-    return C.drop_duplicates(read_readings(spark, root))
+    return distinct_readings(spark, root)[0]
 
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated readings with NULL measurements replaced by column medians."""
-    return C.impute_median(C.drop_duplicates(read_readings(spark, root))).select("record_id", *C.MEASURES)
+    return C.impute_median(distinct_readings(spark, root)[0]).select("record_id", *C.MEASURES)
 
 
 def filter_valid(spark: SparkSession, root: str) -> DataFrame:
     """Imputed readings that are physically valid."""
-    imputed = C.impute_median(C.drop_duplicates(read_readings(spark, root)))
+    imputed = C.impute_median(distinct_readings(spark, root)[0])
     return C.filter_valid(imputed).select("record_id", *C.MEASURES)
 
 
 def remove_iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Valid readings inside the rpm fences, then inside the torque fences."""
-    valid = C.filter_valid(C.impute_median(C.drop_duplicates(read_readings(spark, root))))
+    valid = C.filter_valid(C.impute_median(distinct_readings(spark, root)[0]))
     kept, _ = C.remove_iqr_outliers(valid, C.IQR_COLUMNS, 3.0)
     return kept.select("record_id", "rotational_speed_rpm", "torque_nm")
 
 
-def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Rows removed per cleaning stage, values filled, medians and fences."""
-    result = C.clean_readings(read_readings(spark, root))
-    try:
-        rows = [("dedupe", "*", result.raw_rows - result.deduped_rows, None, None, None)]
-        for c in C.MEASURES:
-            rows.append(("impute", c, result.nulls_filled[c], result.medians[c], None, None))
-        rows.append(("valid", "*", result.deduped_rows - result.valid_rows, None, None, None))
-        for c in C.IQR_COLUMNS:
-            before, after = result.iqr_rows[c]
-            lo, hi = result.fences[c]
-            rows.append(("iqr", c, before - after, None, lo, hi))
-        rows.append(("final", "*", result.final_rows, None, None, None))
-    finally:
-        result.release()
-    return spark.createDataFrame(
-        rows, "stage string, column_name string, rows bigint, value double, lower double, upper double"
-    )
-
-
 # ------------------------------------------------------ derived columns
 
 

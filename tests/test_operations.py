@@ -92,3 +92,11 @@ def test_documents_are_written_as_themselves(spark, tmp_path):
     assert written("txt") == written("md") == text
     assert json.loads(written("json")) == {"source": "mail", "timestamp": "2023-12-31T00:00:00", "payload": text}
     assert "second &lt;b&gt;\nline" in written("html") and "second &lt;b&gt;<br>line" in written("word-html")
+
+
+def test_many_documents_share_a_file(spark, tmp_path):
+    docs = spark.range(300).selectExpr("id as doc_id", "'mail' as source", "1 as pages", "concat('text ', id) as text").coalesce(2)
+    found = documents.export_table(docs, str(tmp_path / "all"), ("txt", "json"), "2023-12-31T00:00:00")
+    assert len(list((tmp_path / "all").rglob("*.parquet"))) == 4 and found.count() == 600
+    assert found.where("doc_id = 7 and format = 'txt'").first().content == "text 7"
+    assert json.loads(found.where("doc_id = 299 and format = 'json'").first().content)["payload"] == "text 299"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from plantline.operators import clean
 from plantline.operators import reports as O
 from plantline.operators import warehouse as W
 from plantline.operators.clean import derive_reading_columns, prepare_readings_light, to_staging
@@ -77,6 +78,25 @@ def test_reports(star):
     assert sum(r.operations for r in months) == 5 and [r.month for r in months] == sorted(r.month for r in months)
 
 
+def test_cleaning_is_counted_while_rows_are_written(spark, tmp_path):
+    torque = [*range(30, 50), 5000.0]
+    rows = [reading(i, torque=float(t)) for i, t in enumerate(torque)]
+    rows += [rows[0], rows[0], reading(50, torque=None), reading(51, wear=-1), reading(52, rpm=99_999)]
+    counts = clean.write_distinct(spark.createDataFrame(rows, RAW_READINGS_SCHEMA), str(tmp_path / "distinct"))
+    assert (counts["raw"], counts["rows"], counts["torque_nm"], counts["air_temp_k"]) == (26, 24, 1, 0)
+    result = clean.clean_readings(spark.read.parquet(str(tmp_path / "distinct")))
+    result.cleaned.write.parquet(str(tmp_path / "cleaned"))
+    audit = {(stage, column): (n, value) for stage, column, n, value, *_ in result.audit(counts)}
+    assert {k: n for k, (n, _) in audit.items() if n} == {
+        ("dedupe", "*"): 2, ("impute", "torque_nm"): 1, ("valid", "*"): 1, ("iqr", "rotational_speed_rpm"): 1, ("iqr", "torque_nm"): 1, ("final", "*"): 21,
+    }
+    assert audit["impute", "torque_nm"] == (1, 40.0) and spark.read.parquet(str(tmp_path / "cleaned")).count() == 21
+    nothing = clean.write_distinct(spark.createDataFrame([], RAW_READINGS_SCHEMA), str(tmp_path / "none"))
+    result = clean.clean_readings(spark.read.parquet(str(tmp_path / "none")))
+    result.cleaned.write.parquet(str(tmp_path / "cleaned-none"))
+    assert {row[2] for row in result.audit(nothing)} == {0}
+
+
 def test_report_fact_is_not_sorted_or_stored(staging):
     plan = W.build_star(staging, numbered=False).fact._jdf.queryExecution().optimizedPlan().toString()
     assert "Sort" not in plan and "ExternalRDD" not in plan and "operation_sk" not in plan
