@@ -1,57 +1,130 @@
 """Exact k nearest neighbours of every point, without comparing all pairs.
 
-Points are placed in a grid over the (up to) two coordinates with the
-widest spread, with equal-count bins per coordinate from approximate
-quantiles, so dense regions get narrow cells.  Each point first compares itself with the points in the
-cells around its own (ring 1).  The projected distance to any point outside
-the searched block of cells is at least the distance from the point to the
-block's faces, and the full Euclidean distance is never smaller than a
-projected one.  So when the k-th nearest candidate lies within that face
-distance the answer is exact and the point is done.  The few points that are
-not certified search a ring twice as wide in the next pass, until every
-point is certified; a ring that covers the whole grid certifies everything.
-
-The work per point is bounded by the population of the cells around it, the
-candidate pairs are never gathered in one task, and the top-k per point is
-a window limited by rank (planned as a per-partition group limit before the
-shuffle).  Each pass cuts lineage with a reliable checkpoint.
+A kd-tree over all coordinates, placed by a sample, deals the points to cells.
+Every point first searches its own cell.  The distance of its k-th neighbour
+there bounds how far it has to look, so it then visits just the cells whose box
+is nearer than that; mostly none.  Within a cell a smaller tree does the same
+again, so the points that one point is compared with don't grow with the table.
+
+Points that coincide are one point with several ids, and none is compared with
+its copies.
 """
 
 from __future__ import annotations
 
-import logging
-import math
+from collections.abc import Iterator
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-log = logging.getLogger(__name__)
-
-# Expected points per grid cell when the grid is laid out.
-TARGET_PER_CELL = 32
-# Coordinates used for the grid (the ones with the widest spread).
-GRID_DIMS = 2
-# Relative rank error of the quantiles that place the bin bounds.
-QUANTILE_ERROR = 0.001
-# Relative safety margin on the certification bound against rounding at cell edges.
-EDGE_MARGIN = 1e-9
-
-
-def _squared_distance(a: str, b: str, width: int):
-    """Sum of squared coordinate differences, written out so that it compiles into the stage's generated code."""
-    terms = [(F.col(a)[i] - F.col(b)[i]) * (F.col(a)[i] - F.col(b)[i]) for i in range(width)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def _splits(values: list[float]) -> list[float]:
-    """Strictly increasing bucket bounds from -inf through the cut points to +inf."""
-    cuts = sorted({float(v) for v in values if v is not None and math.isfinite(v)})
-    return [float("-inf"), *cuts, float("inf")]
+from plantline.session import shared_dir
+
+#: Points of a cell, about, and of a leaf within it, at most.
+CELL_ROWS, LEAF_ROWS = 5_000, 64
+#: Relative margin on distance bounds, against rounding.
+MARGIN = 1e-9
+#: Sampled points per cell that place the cells.
+SAMPLE_PER_CELL = 20
+
+PLACED = "point long, f array<double>, ids array<long>, cell int"
+ASKED = "point long, f array<double>, bound double, cell int"
+FOUND = "point long, nb_id long, d2 double"
+
+
+class Tree:
+    """A kd-tree that halves the widest coordinate until a leaf has at most ``largest`` of the given points."""
+
+    def __init__(self, points: np.ndarray, largest: int):
+        self.leaves = 0
+        self.root = self._split(points, largest)
+
+    def _split(self, points: np.ndarray, largest: int):
+        spread = np.ptp(points, axis=0) if len(points) > largest else np.zeros(1)
+        axis = int(spread.argmax())
+        if spread[axis] <= 0:
+            self.leaves += 1
+            return self.leaves - 1
+        values = points[:, axis]
+        cut = np.median(values)
+        if cut <= values.min():  # more than half of the points share the least value
+            cut = values[values > cut].min()
+        left = values < cut
+        return axis, cut, self._split(points[left], largest), self._split(points[~left], largest)
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The leaf of each point."""
+        leaf = np.zeros(len(points), np.int64)
+        todo = [(self.root, np.arange(len(points)))]
+        while todo:
+            node, rows = todo.pop()
+            if isinstance(node, int):
+                leaf[rows] = node
+            elif len(rows):
+                axis, cut, below, above = node
+                left = points[rows, axis] < cut
+                todo += [(below, rows[left]), (above, rows[~left])]
+        return leaf
+
+    def within(self, points: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a leaf whose box is at most the squared distance ``bound`` away."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        todo = [(self.root, np.arange(len(points)), np.zeros_like(points))]
+        while todo:
+            node, rows, gaps = todo.pop()
+            if isinstance(node, int):
+                found.append((rows, np.full(len(rows), node)))
+                continue
+            axis, cut, below, above = node
+            for child, gap in ((below, points[rows, axis] - cut), (above, cut - points[rows, axis])):
+                wider = gaps.copy()
+                wider[:, axis] = np.maximum(gaps[:, axis], gap)
+                near = (wider**2).sum(axis=1) <= bound[rows] * (1 + MARGIN)
+                if near.any():
+                    todo.append((child, rows[near], wider[near]))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def nearest_rows(points: np.ndarray, queries: np.ndarray, bound: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each query's ``count`` nearest points with their squared distances, ties to the smaller row; and the pairs compared.
+
+    Points farther away than ``bound`` may be left out.  Missing neighbours are at infinity.
+    """
+    tree = Tree(points, LEAF_ROWS)
+    leaf_of = tree.home(points)
+    members = np.split(np.argsort(leaf_of, kind="stable"), np.cumsum(np.bincount(leaf_of, minlength=tree.leaves))[:-1])
+    best, rows_of = np.full((len(queries), count), np.inf), np.full((len(queries), count), len(points))
+    compared = 0
+
+    def look(who: np.ndarray, leaves: np.ndarray) -> None:
+        nonlocal compared
+        order = np.argsort(leaves, kind="stable")
+        starts = np.flatnonzero(np.diff(leaves[order], prepend=-1))
+        for group in np.split(order, starts[1:]):
+            if len(group) == 0:
+                continue
+            asking, rows = who[group], members[leaves[group[0]]]
+            d2 = np.zeros((len(asking), len(rows)))
+            for axis in range(points.shape[1]):
+                d2 += (queries[asking, axis][:, None] - points[rows, axis]) ** 2
+            compared += d2.size
+            distances = np.concatenate((best[asking], d2), axis=1)
+            known = np.concatenate((rows_of[asking], np.broadcast_to(rows, d2.shape)), axis=1)
+            top = np.lexsort((known, distances), axis=1)[:, :count]
+            best[asking], rows_of[asking] = np.take_along_axis(distances, top, 1), np.take_along_axis(known, top, 1)
+
+    own = tree.home(queries)
+    look(np.arange(len(queries)), own)
+    who, leaves = tree.within(queries, np.minimum(bound, best[:, -1]))
+    other = leaves != own[who]
+    look(who[other], leaves[other])
+    return rows_of, best, compared
+
+
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    flat = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
 def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", features: str = "features") -> DataFrame:
@@ -61,108 +134,59 @@ def nearest_neighbours(points: DataFrame, k: int, id_col: str = "id", features:
     of coordinates.  Returns ``(id, nb_rank, nb_id, distance)`` with ranks
     1..min(k, n - 1); distance ties are broken by the smaller neighbour id.
     """
-    pts = points.select(F.col(id_col).alias("id"), F.col(features).alias("f"))
-    width = pts.select(F.max(F.size("f"))).first()[0] or 0
-    stats = pts.agg(
-        F.count(F.lit(1)).alias("n"), *[F.stddev_pop(F.col("f")[i]).alias(f"sd{i}") for i in range(width)]
-    ).first()
-    n = int(stats["n"])
-    spark = points.sparkSession
-    if n < 2:
-        return spark.createDataFrame([], "id long, nb_rank int, nb_id long, distance double")
-    need = min(k, n - 1)
-    spread = sorted(
-        (i for i in range(width) if (stats[f"sd{i}"] or 0.0) > 0.0), key=lambda i: -(stats[f"sd{i}"] or 0.0)
-    )[:GRID_DIMS]
-    if not spread:
-        return _identical_neighbours(pts, need)
-
-    # Equal-count bins per grid coordinate, so a dense region gets narrow cells.
-    bins = max(1, math.ceil((n / TARGET_PER_CELL) ** (1.0 / len(spread))))
-    coords = pts.select("id", "f", *[F.col("f")[d].alias(f"x{d}") for d in spread])
-    probabilities = [b / bins for b in range(1, bins)]
-    cuts = coords.approxQuantile([f"x{d}" for d in spread], probabilities, QUANTILE_ERROR) if probabilities else [[] for _ in spread]
-    splits = {d: _splits(c) for d, c in zip(spread, cuts)}
-    cut_dims = [d for d in spread if len(splits[d]) > 2]
-    bucketed = coords.select("*", *[F.lit(0.0).alias(f"b{d}") for d in spread if d not in cut_dims])
-    if cut_dims:
-        bucketed = Bucketizer(
-            splitsArray=[splits[d] for d in cut_dims],
-            inputCols=[f"x{d}" for d in cut_dims],
-            outputCols=[f"b{d}" for d in cut_dims],
-        ).transform(bucketed)
-    cell_cols = [f"c{d}" for d in spread]
-    grid = bucketed.select("id", "f", *[F.col(f"b{d}").cast("int").alias(f"c{d}") for d in spread]).checkpoint(eager=True)
-    home = grid.select(F.col("id").alias("nb_id"), F.col("f").alias("nf"), *[F.col(c).alias(f"h{c}") for c in cell_cols])
-    last_bin = {d: len(splits[d]) - 2 for d in spread}
-    bounds = {d: F.array(*[F.lit(v) for v in splits[d]]) for d in spread}
-
-    parts = []
-    pending = grid
-    ring = 1
-    while True:
-        probe = pending
-        for d in spread:
-            c = f"c{d}"
-            probe = probe.withColumn(
-                f"k{d}",
-                F.explode(F.sequence(F.greatest(F.col(c) - ring, F.lit(0)), F.least(F.col(c) + ring, F.lit(last_bin[d])))),
-            )
-        cond = [F.col(f"k{d}") == F.col(f"hc{d}") for d in spread]
-        pairs = probe.join(home, cond).filter(F.col("id") != F.col("nb_id")).select(
-            "id", "f", *cell_cols, "nb_id", _squared_distance("f", "nf", width).alias("d2")
-        )
-        order = Window.partitionBy("id").orderBy("d2", "nb_id")
-        top = pairs.withColumn("nb_rank", F.row_number().over(order)).filter(F.col("nb_rank") <= need)
-        # Distance from the point to the faces of the searched block, per grid coordinate.
-        reach = [F.lit(float("inf"))]
-        for d in spread:
-            c = F.col(f"c{d}")
-            x = F.col("f")[d]
-            reach.append(F.when(c - ring > 0, x - F.element_at(bounds[d], c - ring + 1)).otherwise(F.lit(float("inf"))))
-            reach.append(F.when(c + ring < last_bin[d], F.element_at(bounds[d], c + ring + 2) - x).otherwise(F.lit(float("inf"))))
-        per_point = top.groupBy("id").agg(
-            F.first("f").alias("f"),
-            *[F.first(c).alias(c) for c in cell_cols],
-            F.count(F.lit(1)).alias("_found"),
-            F.max("d2").alias("_kth"),
-            F.collect_list(F.struct("nb_rank", "nb_id", "d2")).alias("_nbs"),
-        )
-        bound = F.least(*reach) * F.lit(1.0 - EDGE_MARGIN)
-        judged = per_point.withColumn(
-            "_ok",
-            (F.col("_found") == F.lit(need)) & ((bound >= F.lit(float("inf"))) | (F.col("_kth") <= bound * bound)),
-        ).checkpoint(eager=True)
-        parts.append(
-            judged.filter("_ok").select("id", F.explode("_nbs").alias("nb")).select(
-                "id", F.col("nb.nb_rank").cast("int").alias("nb_rank"), F.col("nb.nb_id").alias("nb_id"), F.sqrt("nb.d2").alias("distance")
-            )
-        )
-        # Points with too few candidates (an empty neighbourhood) never appear in ``judged``.
-        pending = pending.join(judged.filter("_ok").select("id"), "id", "left_anti").checkpoint(eager=True)
-        left = pending.count()
-        log.info("nearest neighbours: ring %d of %d bins leaves %d points", ring, bins, left)
-        if left == 0 or ring >= max(1, *last_bin.values()):
-            break
-        ring *= 2
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def _identical_neighbours(pts: DataFrame, need: int) -> DataFrame:
-    """All points coincide: every other point is at distance 0.
-
-    Points are numbered 1..n and each takes the ``need`` points that follow
-    it cyclically, so the pairs stay linear in n.
-    """
-    from plantline.operators.warehouse import surrogate_keys
-
-    numbered = surrogate_keys(pts.select("id"), ["id"], "_p")
-    n = numbered.count()
-    wanted = numbered.withColumn("nb_rank", F.explode(F.sequence(F.lit(1), F.lit(need)))).withColumn(
-        "_q", F.pmod(F.col("_p") - 1 + F.col("nb_rank"), F.lit(n)) + 1
+    shared_dir(points.sparkSession)
+    pts = points.select(F.col(id_col).cast("long").alias("id"), F.col(features).cast("array<double>").alias("f"))
+    # Of coinciding points, only the k + 1 smallest ids can be a neighbour.
+    nth = F.row_number().over(Window.partitionBy("f").orderBy("id"))
+    classes = pts.withColumn("nth", nth).where(F.col("nth") <= k + 1).groupBy("f").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    classes = classes.select(F.col("ids")[0].alias("point"), "f", "ids").checkpoint()
+    total = classes.count()
+    cells = max(1, total // CELL_ROWS)
+    drawn = F.pmod(F.xxhash64("point"), F.lit(1 << 30)) < min(1.0, cells * SAMPLE_PER_CELL / max(1, total)) * (1 << 30)
+    sample = _matrix(classes.where(drawn).select("f").toArrow()["f"]) if cells > 1 else np.zeros((0, 1))
+    tree = Tree(sample, max(1, len(sample) // cells))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(tree.home(_matrix(batch["f"])), pa.int32()))
+
+    def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The other cells that a point still has to visit."""
+        for batch in batches:
+            who, cell = tree.within(_matrix(batch["f"]), batch["bound"].to_numpy())
+            other = cell != batch["cell"].to_numpy()[who]
+            rows = batch.take(pa.array(who[other]))
+            yield rows.set_column(rows.schema.get_field_index("cell"), "cell", pa.array(cell[other], pa.int32()))
+
+    def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        """The best ids of one cell for each asking point; its own class is among them."""
+        out = {"point": [], "nb_id": [], "d2": []}
+        if len(stored) and len(asked):
+            stored = stored.sort_by("point")
+            ids = stored["ids"].to_pylist()
+            found, distances, _ = nearest_rows(_matrix(stored["f"]), _matrix(asked["f"]), asked["bound"].to_numpy(), k + 1)
+            for point, rows, d2 in zip(asked["point"].to_pylist(), found.tolist(), distances.tolist()):
+                near = sorted((d, i) for row, d in zip(rows, d2) if row < len(ids) for i in ids[row])[: k + 1]
+                out["point"] += [point] * len(near)
+                out["nb_id"] += [i for _, i in near]
+                out["d2"] += [d for d, _ in near]
+        return pa.table(out, schema=pa.schema([("point", pa.int64()), ("nb_id", pa.int64()), ("d2", pa.float64())]))
+
+    def visit(asked: DataFrame) -> DataFrame:
+        stored = placed.toDF(*placed.columns)
+        return stored.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(search, FOUND)
+
+    placed = classes.mapInArrow(place, PLACED).checkpoint()
+    at_home = placed.select("point", "f", F.lit(float("inf")).alias("bound"), "cell")
+    near = visit(at_home).checkpoint()
+    if cells > 1:
+        bounds = near.groupBy("point").agg(F.when(F.count("*") > k, F.max("d2")).otherwise(float("inf")).alias("bound"))
+        near = near.unionByName(visit(at_home.drop("bound").join(bounds, "point").select("point", "f", "bound", "cell").mapInArrow(further, ASKED)))
+
+    best = F.row_number().over(Window.partitionBy("point").orderBy("d2", "nb_id"))
+    lists = near.withColumn("nth", best).where(F.col("nth") <= k + 1).groupBy("point").agg(F.array_sort(F.collect_list(F.struct("d2", "nb_id"))).alias("near"))
+    per_class = classes.join(lists, "point").select("f", "near")
+    others = F.slice(F.filter("near", lambda x: x["nb_id"] != F.col("id")), 1, k)
+    return pts.join(per_class, "f").select("id", F.posexplode(others).alias("pos", "nb")).select(
+        "id", (F.col("pos") + 1).alias("nb_rank"), F.col("nb.nb_id").alias("nb_id"), F.sqrt("nb.d2").alias("distance")
     )
-    others = numbered.select(F.col("_p").alias("_q"), F.col("id").alias("nb_id"))
-    return wanted.join(others, "_q").select("id", "nb_rank", "nb_id", F.lit(0.0).alias("distance"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plantline.operators import explain as X
 from plantline.operators import metrics as K
 from plantline.operators import model as M
+from plantline.operators import neighbours
 from plantline.operators.neighbours import nearest_neighbours
 
 
@@ -55,6 +56,27 @@ def test_nearest_neighbours_exact(spark, n, k):
         assert [round(r["distance"] ** 2, 6) for r in rows] == [round(d, 6) for d, _ in want[i]]
 
 
+def test_neighbours_in_many_cells_with_ties(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 40)
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 6)
+    rng = random.Random(5)
+    pts = [(i * 7 % 1009, [float(rng.randint(0, 6)), rng.choice([0.0, 0.0, 0.0, 9.0]), rng.randint(0, 20) / 2]) for i in range(500)]
+    got = {(r["id"], r["nb_rank"]): r["nb_id"] for r in nearest_neighbours(spark.createDataFrame(pts, "id long, features array<double>"), 4).collect()}
+    assert got == {(i, rank): j for i, near in _brute(pts, 4).items() for rank, (_, j) in enumerate(near, 1)}
+
+
+def test_compared_pairs_do_not_grow_with_the_table():
+    rng = np.random.default_rng(2)
+    per_point = []
+    for n in (3_000, 24_000):
+        # Three free measurements and five derived from them.
+        few = rng.normal(size=(n, 3))
+        points = np.concatenate((few, few * few[:, [1, 2, 0]], few[:, :2] - few[:, 1:]), axis=1)
+        *_, compared = neighbours.nearest_rows(points, points, np.full(n, np.inf), 6)
+        per_point.append(compared / n)
+    assert per_point[1] < 1.5 * per_point[0] and per_point[1] < 0.05 * 24_000
+
+
 def test_nearest_neighbours_identical_points(spark):
     df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(6)], "id long, features array<double>")
     rows = nearest_neighbours(df, 3).collect()
