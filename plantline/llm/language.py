@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantline.llm.stretches import forget_stretches
+from plantline.llm.stretches import release_memory
 
 #: Labelled documents per language that the model is fitted on, about.
 FIT_DOCUMENTS = 4_000
@@ -239,9 +239,10 @@ def in_known_languages(docs: DataFrame, model: LanguageModel, least: float) -> D
     text = docs.columns.index("text")
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_stretches()
+        release_memory()
         for batch in batches:
             known = (known for _, _, known, _ in model.identify([t or "" for t in batch.column(text).to_pylist()]))
             yield batch.filter(pa.array([share >= least and share > 0 for share in known], pa.bool_()))
+        release_memory()
 
     return docs.mapInArrow(chosen, docs.schema)

@@ -27,6 +27,7 @@ from plantline.llm.components import components
 from plantline.llm.dense_groups import links_in_blocks
 from plantline.llm.shingles import shingle_sets
 from plantline.llm.storage import cut, stored
+from plantline.llm.stretches import release_memory
 
 REGISTERS, MANTISSA_BITS, PER_BAND = 128, 10, 4
 BANDS = REGISTERS // PER_BAND
@@ -71,6 +72,7 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
                 sketches.append(sketch(shingles).tobytes() if len(shingles) else None)
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest", "sketch"])
+        release_memory()
 
     return docs.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, sketch binary")
 
@@ -84,6 +86,7 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             values = np.concatenate(found) if found else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, values)], names=["id", "shingles"])
+        release_memory()
 
     return docs.mapInArrow(sets, "id long, shingles array<long>")
 

@@ -7,10 +7,14 @@ and most stretches are single words that recur, so their results are kept.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 from collections.abc import Callable
 from weakref import WeakSet
 
+import pyarrow as pa
+
 #: Results kept per generation; two generations live at a time.
 KEPT_STRETCHES = 300_000
 #: Longer stretches are not kept.
@@ -50,8 +54,17 @@ class Kept(dict):
         return value
 
 
-def forget_stretches() -> None:
-    """Drop all kept results of this Python worker, which Spark may reuse for other work."""
+def release_memory() -> None:
+    """Drop all kept results of this Python worker and hand its free memory back to the system.
+
+    Spark reuses workers for other work, and what one job leaves in them adds to
+    what the next one needs.
+    """
     for kept in Kept.living:
         kept.clear()
         kept.older = {}
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
