@@ -4,9 +4,9 @@ from plantline.sources.tables import (
     RAW_READING_COLUMNS,
     RAW_READINGS_SCHEMA,
     conform,
+    import_readings_csv,
     read_csv,
     read_readings,
-    read_readings_csv,
     read_table,
     require_columns,
     table_path,
@@ -16,9 +16,9 @@ __all__ = [
     "RAW_READING_COLUMNS",
     "RAW_READINGS_SCHEMA",
     "conform",
+    "import_readings_csv",
     "read_csv",
     "read_readings",
-    "read_readings_csv",
     "read_table",
     "require_columns",
     "table_path",

@@ -7,6 +7,7 @@ later are pushed into the Parquet scan by Catalyst.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,30 +114,43 @@ def read_readings(spark: SparkSession, root: str, table: str = "machine_readings
     return conform(read_table(spark, root, table), RAW_READINGS_SCHEMA)
 
 
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw readings from a header CSV in the original layout.
+def _fitting(name: str, field: T.StructField) -> F.Column:
+    """The text column ``name`` in the field's type; a value that doesn't fit stops the read."""
+    value = F.col(f"`{name}`")
+    message = F.concat(F.lit(f"{field.name} can't hold the value "), value)
+    return F.coalesce(value.try_cast(field.dataType), F.when(value.isNotNull(), F.raise_error(message).cast(field.dataType))).alias(field.name)
 
-    Comma separated, ``"`` quoted, one record per line, no trimming.  Known
-    headers are renamed to snake_case; any missing column fails the read.
+
+def import_readings_csv(spark: SparkSession, deliveries: list[str], path: str) -> DataFrame:
+    """Store delivered CSV readings as Parquet at ``path``, all or none, and read them back.
+
+    Each delivery is a comma-separated file, or a folder of such files with one
+    header.  Columns are found by their header, whatever its case and order,
+    under the names of ``READING_HEADER_NAMES`` or their own; others are ignored.
+    An empty field is a null, a quoted empty one an empty text, and text is kept
+    verbatim.  A missing column or a value that doesn't fit its type raises an
+    error, and nothing is stored.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    renamed = raw.withColumnsRenamed({k: v for k, v in READING_HEADER_NAMES.items() if k in raw.columns})
-    return conform(renamed, RAW_READINGS_SCHEMA)
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A header CSV; types come from ``schema`` when given, else are inferred."""
+    known = {header.lower(): name for header, name in READING_HEADER_NAMES.items()}
+    parts = []
+    for delivery in deliveries:
+        raw = read_csv(spark, delivery, as_text=True)
+        found = {known.get(c.strip().lower(), c.strip().lower()): c for c in raw.columns}
+        missing = [name for name in RAW_READING_COLUMNS if name not in found]
+        if missing:
+            raise ValueError(f"{delivery} lacks the columns {', '.join(missing)}")
+        parts.append(raw.select(*[_fitting(found[f.name], f) for f in RAW_READINGS_SCHEMA.fields]))
+    reduce(DataFrame.unionByName, parts).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, as_text: bool = False) -> DataFrame:
+    """A header CSV with types from ``schema``, all text if ``as_text``, or else inferred; white space in values is kept."""
     reader = spark.read.option("header", True).option("escape", '"')
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema is not None:
         return reader.schema(schema).csv(path)
+    if as_text:
+        # A null marker that no text uses; with the usual one, quoted empty fields would be nulls too.
+        return reader.option("nullValue", "\x00").csv(path)
     return reader.option("inferSchema", True).csv(path)
