@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.functions.rounding import safe_divide, seconds_between
-from plantline.operators.stats import exact_quantiles
+from plantline.operators.stats import exact_quantiles, running_totals
+from plantline.session import shared_dir
 
 TASK_TYPES = ["VAA", "Semi-VA", "NVA"]
 DEFAULT_TYPE = "VAA"
@@ -211,6 +212,48 @@ def station_flow(visits: DataFrame) -> DataFrame:
     )
 
 
+def unit_passages(visits: DataFrame) -> DataFrame:
+    """When each unit entered and left its line, and its seconds of lead and work time.
+
+    Exact repeated visits count once.  Units with an unfinished visit, or that
+    don't leave later than they enter, are left out.  A visit whose times are out
+    of order adds no work time.
+    """
+    ordered = (F.col("arrived") <= F.col("started")) & (F.col("started") <= F.col("finished"))
+    # Spread by unit first: the rows to compare and the visits of a unit then lie in one partition.
+    units = visits.repartition("line", "unit").dropDuplicates().groupBy("line", "unit").agg(
+        F.min("arrived").alias("entered"),
+        F.max("finished").alias("left"),
+        F.count_if(F.col("finished").isNull()).alias("_open"),
+        F.coalesce(F.sum(F.when(ordered, seconds_between("started", "finished"))), F.lit(0.0)).alias("work_seconds"),
+    )
+    done = units.where((F.col("_open") == 0) & (F.col("left") > F.col("entered")))
+    return done.select("line", "unit", "entered", "left", seconds_between("entered", "left").alias("lead_seconds"), "work_seconds")
+
+
+def line_flow(visits: DataFrame) -> DataFrame:
+    """Lead time, flow efficiency and peak work in progress per line and day on which units enter.
+
+    ``flow_efficiency`` is work time over lead time.  ``peak_wip`` is the most
+    units of the day on the line at once; a unit no longer counts at the moment
+    it leaves.  The order in which visits were logged doesn't matter.
+    """
+    shared_dir(visits.sparkSession)
+    keys = ["line", "day"]
+    units = unit_passages(visits).withColumn("day", F.to_date("entered")).checkpoint()
+    days = units.groupBy(*keys).agg(
+        F.count("*").alias("units"),
+        F.avg("lead_seconds").alias("lead_seconds"),
+        (F.sum("work_seconds") / F.sum("lead_seconds")).alias("flow_efficiency"),
+    )
+    p90 = exact_quantiles(units, keys, "lead_seconds", [0.9]).withColumnRenamed("q_0", "p90_lead_seconds")
+    moves = F.explode(F.array(F.struct(F.col("entered").alias("at"), F.lit(1).alias("change")), F.struct(F.col("left").alias("at"), F.lit(-1).alias("change"))))
+    changes = units.select(*keys, moves.alias("m")).groupBy(*keys, F.col("m.at").alias("at")).agg(F.sum("m.change").alias("change"))
+    # All units of a day leave again, so each day's running total starts from 0.
+    wip = running_totals(changes, [F.col(c) for c in (*keys, "at")], ["change"]).groupBy(*keys).agg(F.max("cum_change").alias("peak_wip"))
+    return days.join(p90, keys).join(wip, keys).select(*keys, "units", "lead_seconds", "p90_lead_seconds", "flow_efficiency", "peak_wip")
+
+
 def compare_scenarios(tasks: DataFrame, before: str = "before", after: str = "after") -> DataFrame:
     """Before and after most-likely task times side by side, with change and relative change."""
     b = tasks.filter(F.col("scenario") == before).select("line", "name", F.col("most_likely").alias("before"))

@@ -169,6 +169,11 @@ def bom_where_used(spark: SparkSession, root: str, items: list[str] | None = Non
     return B.where_used(current_index(spark, root).records, items)
 
 
+def bom_item_master(spark: SparkSession, root: str) -> DataFrame:
+    """One entry per item number with the names and units in use; conflicting ones are marked."""
+    return B.item_master(current_index(spark, root).records)
+
+
 def bom_change_report(spark: SparkSession, root: str) -> DataFrame:
     """Items added, removed or changed in quantity in each workbook since the scan before the latest."""
     files, cells = _tables(spark, root)

@@ -27,12 +27,15 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantline.operators import drift
 from plantline.operators import explain as X
 from plantline.operators import metrics as K
 from plantline.operators import model as M
 from plantline.operators import neighbours
 from plantline.plans.failure_warehouse import readings_state, staged
 from plantline.session import code_mark, fresh_dir, stored_once
+from plantline.sources.tables import read_readings
+from plantline.streaming.scoring import scorable_features
 
 log = logging.getLogger(__name__)
 
@@ -260,3 +263,39 @@ def failure_model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None
     rows = [(0, sum(r[1] for r in results), mean, std)] + [(f, n, a, None) for f, n, a in results]
     return spark.createDataFrame(rows, "fold int, rows bigint, auc double, auc_std double")
+
+
+def readings_drift_report(spark: SparkSession, root: str, boundary: int | None = None) -> DataFrame:
+    """Shift of each model input between readings up to ``boundary`` (by default the median record) and later ones."""
+    return drift.feature_drift(scorable_features(read_readings(spark, root)), M.FEATURES, boundary)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+INPUTS_BEFORE_AND_AFTER_THE_MEDIAN_SQL = """
+WITH valid AS (
+    SELECT DISTINCT * FROM machine_readings
+    WHERE air_temp_k > 0 AND process_temp_k > 0 AND rotational_speed_rpm > 0 AND torque_nm >= 0 AND tool_wear_min >= 0
+      AND quality_type IN ('L', 'M', 'H')
+), sides AS (
+    SELECT *, record_id <= (SELECT quantile_disc(record_id, 0.5) FROM valid) AS earlier FROM valid
+), inputs AS (
+    SELECT earlier, unnest([
+        {'feature': 'air_temp_k', 'x': air_temp_k},
+        {'feature': 'process_temp_k', 'x': process_temp_k},
+        {'feature': 'rotational_speed_rpm', 'x': CAST(rotational_speed_rpm AS DOUBLE)},
+        {'feature': 'torque_nm', 'x': torque_nm},
+        {'feature': 'tool_wear_min', 'x': CAST(tool_wear_min AS DOUBLE)},
+        {'feature': 'temp_differential_c', 'x': (process_temp_k - 273.15) - (air_temp_k - 273.15)},
+        {'feature': 'power_w', 'x': torque_nm * (2 * pi() * rotational_speed_rpm / 60)},
+        {'feature': 'type_encoded', 'x': CASE quality_type WHEN 'L' THEN 0.0 WHEN 'M' THEN 1.0 ELSE 2.0 END}
+    ], recursive := true) FROM sides
+), counted AS (
+    SELECT feature, round(x, 6) AS x, count(*) FILTER (WHERE earlier) AS a, count(*) FILTER (WHERE NOT earlier) AS b FROM inputs GROUP BY ALL
+), shares AS (
+    SELECT feature, x, a, b, sum(a) OVER up_to / sum(a) OVER whole AS share_a, sum(b) OVER up_to / sum(b) OVER whole AS share_b
+    FROM counted WINDOW up_to AS (PARTITION BY feature ORDER BY x), whole AS (PARTITION BY feature)
+)
+SELECT feature, sum(x * a) / sum(a) AS earlier_mean, sum(x * b) / sum(b) AS later_mean, max(abs(share_a - share_b)) AS distance
+FROM shares GROUP BY feature
+"""

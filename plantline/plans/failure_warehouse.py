@@ -26,7 +26,7 @@ from plantline.operators import reports as O
 from plantline.operators import stats
 from plantline.operators import warehouse as W
 from plantline.session import code_mark, fresh_dir, input_mark, shared_dir, stored_once
-from plantline.sources import sinks, tables
+from plantline.sources import sinks, tables, versions
 from plantline.sources.tables import read_readings, table_path
 
 log = logging.getLogger(__name__)
@@ -113,6 +113,22 @@ def publish_staging(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def load_staging_version(spark: SparkSession, readings: DataFrame, location: str) -> int:
+    """Clean ``readings`` in full and keep them as a new version of the staging table at ``location``.
+
+    Returns the version's number.  Its rows share one ``load_timestamp``, which
+    is never before that of the version before.  List and retire versions with
+    ``plantline.sources.versions``.
+    """
+    work = fresh_dir(spark, "staging-load")
+    C.write_distinct(readings, f"{work}/distinct")
+    cleaned = C.clean_readings(spark.read.parquet(f"{work}/distinct")).cleaned
+    now, last = spark.sql("SELECT localtimestamp()").first()[0], versions.newest(spark, location)[1]
+    loaded_at = now if last is None else max(now, last)
+    rows = C.to_staging(C.derive_reading_columns(cleaned), F.lit(loaded_at.isoformat()))
+    return versions.add_version(rows, location, loaded_at)
+
+
 def append_light_staging(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Append rows of the statistics-free path to the staging table; returns those rows."""
     rows = C.prepare_readings_light(raw, F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()))

@@ -90,6 +90,11 @@ def station_flow(spark: SparkSession, root: str) -> DataFrame:
     return T.station_flow(read_table(spark, root, "station_visits"))
 
 
+def line_flow_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily lead time, flow efficiency and peak work in progress of each line, from its units' passages."""
+    return T.line_flow(read_table(spark, root, "station_visits"))
+
+
 def compare_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """Before and after task times side by side."""
     return T.compare_scenarios(T.task_estimates(_readings(spark, root)))
@@ -138,6 +143,11 @@ def score_drivers(spark: SparkSession, root: str) -> DataFrame:
     return A.score_drivers(A.contributions(priorities), winners, 3)
 
 
+def decision_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """The range of each criterion's weight in which the decision's winner stays, and who wins beyond it."""
+    return A.weight_sensitivity(read_table(spark, root, "decision_priorities"))
+
+
 def pairwise_priorities(spark: SparkSession, root: str) -> DataFrame:
     """Criterion weights from pairwise judgements (row geometric means)."""
     return A.pairwise_priorities(read_table(spark, root, "decision_judgements"))
@@ -230,3 +240,22 @@ SELECT scenario, line, CAST(count(*) AS BIGINT) AS cycles,
        count(*) FILTER (WHERE cycle_seconds <= 60) / count(*) AS attainment
 FROM cycles GROUP BY scenario, line
 """
+
+UNITS_THROUGH_LINES_SQL = """
+WITH visits AS (
+    SELECT DISTINCT * FROM station_visits
+), passages AS (
+    SELECT line, unit, min(arrived) AS entered, max(finished) AS gone,
+           sum(CASE WHEN arrived <= started AND started <= finished THEN epoch_us(finished) - epoch_us(started) ELSE 0 END) / 1e6 AS work
+    FROM visits GROUP BY line, unit HAVING count(*) = count(finished) AND max(finished) > min(arrived)
+), units AS (
+    SELECT *, CAST(entered AS DATE) AS day, (epoch_us(gone) - epoch_us(entered)) / 1e6 AS lead FROM passages
+), on_line AS (
+    SELECT a.line, a.day, a.unit, count(*) AS wip
+    FROM units a JOIN units b ON a.line = b.line AND a.day = b.day AND b.entered <= a.entered AND a.entered < b.gone
+    GROUP BY a.line, a.day, a.unit
+)
+SELECT line, day, count(*) AS units, avg(lead) AS lead_seconds, quantile_cont(lead, 0.9) AS p90_lead_seconds,
+       sum(work) / sum(lead) AS flow_efficiency, max(wip) AS peak_wip
+FROM units JOIN on_line USING (line, day, unit) GROUP BY line, day
+"""

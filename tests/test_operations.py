@@ -55,6 +55,23 @@ def test_station_flow(spark):
     assert (row.visits, row.utilization, row.avg_wait_seconds, row.throughput_per_hour) == (3, pytest.approx(0.9), 15.0, pytest.approx(72.0))
 
 
+def test_units_through_a_line(spark):
+    visits = [
+        (1, "L", 1, 1, at(0), at(0), at(30)),  # unit 1: 0 to 100 with 70 seconds of work
+        (2, "L", 1, 2, at(40), at(60), at(100)),
+        (3, "L", 2, 1, at(50), at(40), at(150)),  # unit 2: started before it arrived, no work time
+        (4, "L", 3, 1, at(100), at(100), at(120)),  # unit 3: enters as unit 1 leaves
+        (5, "L", 4, 1, at(60), at(60), None),  # never finished
+        (6, "L", 5, 1, at(70), at(70), at(70)),  # leaves as it enters
+    ]
+    schema = "visit_id long, line string, unit long, station int, arrived timestamp, started timestamp, finished timestamp"
+    (row,) = timestudy.line_flow(spark.createDataFrame(visits + visits[:3], schema)).collect()
+    assert (row.line, row.day, row.units, row.peak_wip) == ("L", DAY, 3, 2)
+    assert row.lead_seconds == pytest.approx(220 / 3) and row.p90_lead_seconds == pytest.approx(100.0)
+    assert row.flow_efficiency == pytest.approx(90 / 220)
+    assert timestudy.line_flow(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_fleet(spark):
     samples = spark.createDataFrame([(DAY, "A", at(0), 2), (DAY, "A", at(1), 4), (DAY, "B", at(0), None), (DAY, "B", at(1), 1)], "run date, stop string, ts timestamp, queue_length int")
     assert 2.0 in tuple(fleet.average_queue(samples).first())
