@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from plantline.llm.numbering import number_in_group
 from plantline.llm.storage import cut, stored
-from plantline.llm.stretches import Kept, stretches
-from plantline.llm.token_counts import PIECES, byte_alphabet, read_vocabulary
+from plantline.llm.token_counts import byte_alphabet, read_vocabulary
 
+#: The split pattern of byte-level BPE tokenizers, in a form that never goes back within a run of characters.
+SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 #: Most copies of one length in a combination.
 DEPTH = 3
 #: Passes of the least-squares solver over all combinations.
@@ -40,8 +41,8 @@ PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 class TokenEncoder:
     """Ids of whole texts by a byte-level BPE file of the ``tokenizers`` library.
 
-    Where the file ranks its merges by token id, as usual, single words go
-    through ``tiktoken``, which gives the same ids in a third of the time.
+    Where the file ranks its merges by token id, as usual, texts without special
+    strings go through ``tiktoken``, which gives the same ids in less time.
     """
 
     def __init__(self, path: str):
@@ -49,8 +50,7 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.encode_word = self._by_rank(path) or (lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids)
-        self.kept = Kept(lambda text: np.array(self.encode_word(text), "<u4").tobytes())
+        self.encode_plain = self._by_rank(path) or self._encode
 
     def _by_rank(self, path: str):
         import tiktoken
@@ -61,19 +61,16 @@ class TokenEncoder:
             return None
         byte = {letter: b for b, letter in byte_alphabet().items()}
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in self.special}
-        return tiktoken.Encoding("words", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def ids(self, text: str, end_id: int) -> np.ndarray:
         """Unsigned 32-bit ids of the text, then ``end_id``."""
-        if any(s in text for s in self.special):
-            encoded = self._encode(text)
-        else:
-            first, *others = stretches(text)
-            encoded = self._encode(first) + b"".join(map(self.kept.__getitem__, others))
-        return np.frombuffer(encoded + end_id.to_bytes(4, "little"), "<u4")
+        ids = self._encode(text) if any(s in text for s in self.special) else self.encode_plain(text)
+        ids.append(end_id)
+        return np.array(ids, "<u4")
 
 
 @cache
