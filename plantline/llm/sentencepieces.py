@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ SPACE = "▁"  # how pieces write a space
 LONGEST_WORD = 64
 #: Characters of text encoded together, about.
 GROUP = 1 << 20
-#: Encoded words kept between groups.
+#: Encoded words kept between groups, per generation; two generations live at a time.
 KEPT_WORDS = 150_000
 
 NONE = np.iinfo(np.int32).max  # the rank of a merge that no piece allows
@@ -78,6 +79,7 @@ class PieceEncoder:
         # A line break in front keeps the library's own leading space away from a word.
         self.lead = len(sp.encode("\n"))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +132,7 @@ class PieceEncoder:
             keep[left + 1] = False
             starts, ends, word, ranks = starts[keep], ends[keep], word[keep], ranks[keep]
             merged = left - np.arange(len(left))
-            changed = np.unique(np.concatenate((merged, merged[merged > 0] - 1)))
+            changed = np.concatenate((merged, merged[merged > 0] - 1))
             has_next = np.append(word[1:] == word[:-1], False)[changed]
             ranks[changed] = NONE
             joined = changed[has_next]
@@ -150,11 +152,14 @@ class PieceEncoder:
                 yield flat[4 * a : 4 * b]
 
     def learn(self, words: set[str]) -> None:
-        """Make sure that all ``words`` are known."""
+        """Make sure that all ``words`` are known; those not used for long are forgotten."""
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new, size = [], 0
-        for word in words - self.known.keys():
+        missing = words - self.known.keys()
+        again = missing & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        for word in missing - again:
             if len(word) > LONGEST_WORD:
                 self.known[word] = np.array(self.library.encode("\n" + word)[self.lead :], np.int32).tobytes()
                 continue
@@ -223,11 +228,16 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = piece_encoder(model).spellings()
+        spelled = pa.array(piece_encoder(model).spellings(), pa.large_binary())
         for batch in batches:
+            ids = batch.column(1)
+            # The spellings of all ids lie end to end in one buffer, which is cut where texts end.
+            _, places, letters = spelled.take(ids.flatten()).buffers()
+            last = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+            cuts = np.frombuffer(places, np.int64)[last].tolist() if last[-1] else [0] * len(last)
+            letters = memoryview(letters) if last[-1] else b""
             # The first space is the one that encoding put in front.
-            rows = (r.values.to_numpy().tolist() if r.is_valid and len(r.values) else [] for r in batch.column(1))
-            text = [b"".join(map(spelled.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace") for ids in rows]
+            text = [bytes(letters[a:b]).removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(texts, "doc_id long, ids array<int>, text string")

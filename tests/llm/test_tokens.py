@@ -86,3 +86,33 @@ def test_sentencepiece_ids_equal_the_library(spark):
     assert {r.doc_id: r.ids for r in encoded.collect()} == want
     assert {r.doc_id: r.text for r in sentencepieces.decode(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert sentencepieces.encode(documents(spark, [])).count() == 0
+
+
+def test_random_words_are_encoded_as_the_library_does(monkeypatch):
+    """Also while words are forgotten and met again."""
+    monkeypatch.setattr(sentencepieces, "KEPT_WORDS", 300)
+    encoder = sentencepieces.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(12)
+    parts = ["the", "ing", "a", "e", "tion", " ", " ", " ", "  ", "\n", "\u00fc", "\u4e2d", "12", "!", "_", "\u2581", "\U0001f642", "s", "ee", "aaaa"]
+    for _ in range(40):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(50)]
+        found = [np.frombuffer(e, np.int32).tolist() for e in encoder.encode(texts)]
+        assert found == encoder.library.encode(texts)
+
+
+def test_decoding_odd_ids(spark):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, None)], "doc_id long, ids array<int>")
+    assert [r.text for r in sentencepieces.decode(rows.coalesce(1)).orderBy("doc_id").collect()] == ["", "", ""]
+    texts = ["", " two  spaces ", "line\nbreak \U0001f642", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    back = sentencepieces.decode(sentencepieces.encode(docs)).orderBy("doc_id").collect()
+    assert [r.text for r in back] == [t or "" for t in texts]
+
+
+def test_random_texts_are_packed_with_the_ids_of_the_library(tokenizer):
+    encoder = packing.encoder(packing.default_tokenizer())
+    rng = random.Random(13)
+    parts = ["'s", "'", "don't", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "e\u0301", "\u4e2d", "12", "\u00bd", "_", "!!", "a", "\U0001f642", "<|endoftext|>", "\x85", "\x1c"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 30)))
+        assert encoder.ids(text, 1).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
