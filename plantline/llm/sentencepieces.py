@@ -30,7 +30,9 @@ LONGEST_WORD = 64
 #: Characters of text encoded together, about.
 GROUP = 1 << 20
 #: Encoded words kept between groups, per generation; two generations live at a time.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 80_000
+#: Rows decoded together.
+DECODED_ROWS = 500
 
 NONE = np.iinfo(np.int32).max  # the rank of a merge that no piece allows
 
@@ -229,7 +231,7 @@ def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = pa.array(piece_encoder(model).spellings(), pa.large_binary())
-        for batch in batches:
+        for batch in (whole.slice(n, DECODED_ROWS) for whole in batches for n in range(0, len(whole), DECODED_ROWS)):
             ids = batch.column(1)
             # The spellings of all ids lie end to end in one buffer, which is cut where texts end.
             _, places, letters = spelled.take(ids.flatten()).buffers()

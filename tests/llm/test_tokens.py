@@ -109,6 +109,12 @@ def test_decoding_odd_ids(spark):
     assert [r.text for r in back] == [t or "" for t in texts]
 
 
+def test_batches_are_decoded_in_parts(spark):
+    docs = spark.range(3 * sentencepieces.DECODED_ROWS + 7).selectExpr("id as doc_id", "if(id % 5 = 0, null, concat('text ', id)) as text").coalesce(1)
+    back = sentencepieces.decode(sentencepieces.encode(docs).checkpoint()).join(docs.withColumnRenamed("text", "given"), "doc_id")
+    assert back.where("text = coalesce(given, '')").count() == docs.count()
+
+
 def test_random_texts_are_packed_with_the_ids_of_the_library(tokenizer):
     encoder = packing.encoder(packing.default_tokenizer())
     rng = random.Random(13)
