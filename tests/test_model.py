@@ -214,3 +214,17 @@ def test_shapley_matches_brute_force_and_margin(spark):
         F.max(F.abs(F.aggregate("contributions", F.lit(0.0), lambda a, b: a + b) + F.col("base_value") - F.col("margin")))
     ).first()[0]
     assert err < 1e-9
+
+
+def test_contributions_of_a_tree_with_a_feature_per_split():
+    inner, width = 31, 31
+    rng = np.random.default_rng(4)
+    nodes = np.arange(2 * inner + 1)
+    child = np.where(nodes < inner, 2 * nodes + 1, -1)
+    cover = np.ones(len(nodes))
+    for i in reversed(range(inner)):
+        cover[i] = cover[2 * i + 1] + cover[2 * i + 2]
+    tree = X.FlatTree(0.5, np.where(nodes < inner, nodes, -1), np.zeros(len(nodes)), child, np.where(child > 0, child + 1, -1), rng.normal(size=len(nodes)), cover)
+    x = rng.normal(size=(50, width))
+    gained = 0.5 * X.coalition_value(tree, x, set(range(width))) - X.base_value([tree])
+    assert np.allclose(X.contributions([tree], x, width).sum(axis=1), gained)
