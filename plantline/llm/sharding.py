@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantline.llm.numbering import number_in_group
-
-#: Rows sampled to place the cuts of each dimension.
-SAMPLE_ROWS = 10_000
+from plantline.operators.stats import running_totals
 
 
 def hilbert_index(point: tuple[int, ...], bits: int) -> int:
@@ -54,19 +52,24 @@ def curve_table(spark: SparkSession, dimensions: int, bits: int) -> DataFrame:
     return spark.createDataFrame(rows, "cell int, h int")
 
 
-def _cuts(values: list, parts: int) -> list:
-    """At most ``parts - 1`` distinct cut points that split sorted values evenly."""
-    ordered = sorted(v for v in values if v is not None)
-    return sorted({ordered[len(ordered) * i // parts] for i in range(1, parts)}) if ordered else []
+def _cuts(values: DataFrame, parts: int) -> list:
+    """At most ``parts - 1`` distinct cut points that split the non-null values of the one column evenly."""
+    counts = values.toDF("value").where(F.col("value").isNotNull()).groupBy("value").count()
+    placed = running_totals(counts, [F.col("value")], ["count"])
+    total = placed.agg(F.max("cum_count")).first()[0] or 0
+    # Sorted from 0, a value takes the places from cum_count - count up to, not including, cum_count.
+    places = F.array(*[F.lit(total * i // parts) for i in range(1, parts)])
+    cut = F.exists(places, lambda at: (at >= F.col("cum_count") - F.col("count")) & (at < F.col("cum_count")))
+    return sorted(r[0] for r in placed.where(cut).select("value").collect())
 
 
 def assign_shards(docs: DataFrame, shards: int, dimensions: dict[str, Column], bits: int = 4) -> DataFrame:
     """Give every row of ``docs`` a shard; shard row counts differ by one at most.
 
     ``dimensions`` maps names to expressions over ``docs``, numbers or short
-    strings.  Each is quantised to ``2**bits`` steps at the quantiles of a
-    sample of about ``SAMPLE_ROWS`` rows; a null lies in the first step.  Rows
-    follow the curve, then ``doc_id``.
+    strings.  Each is quantised to ``2**bits`` steps at the exact quantiles of
+    all rows; a null lies in the first step.  Rows follow the curve, then
+    ``doc_id``.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8; a null text
     has none), ``text_crc32`` (unsigned, 0 for a null or empty text), ``shard``
@@ -82,13 +85,10 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: dict[str, Column], b
         F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"),
         *[expr.alias(f"dim{i}") for i, expr in enumerate(dimensions.values())],
     )
-    share = min(1.0, SAMPLE_ROWS / max(1, total))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
-    sample = measured.where(drawn).select(*[f"dim{i}" for i in range(len(names))]).collect()
 
     cell = F.lit(0)
     for i in range(len(names)):
-        steps = [(F.col(f"dim{i}") >= F.lit(v)).cast("int") for v in _cuts([r[i] for r in sample], 1 << bits)]
+        steps = [(F.col(f"dim{i}") >= F.lit(v)).cast("int") for v in _cuts(measured.select(f"dim{i}"), 1 << bits)]
         step = F.coalesce(sum(steps, F.lit(0)), F.lit(0))
         cell = cell + F.shiftleft(step, bits * i)
 
