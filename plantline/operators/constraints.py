@@ -37,10 +37,11 @@ def _unique(df: DataFrame, table: str, cols: list[str], rule: str) -> DataFrame:
 
 
 def _references(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str) -> DataFrame:
-    """Child rows whose non-NULL foreign key has no parent row."""
+    """Child rows whose non-NULL foreign key has no parent row; they are counted per key before the join."""
     keys = parent.select(F.col(pk).alias(fk)).distinct()
-    orphans = child.select(fk).filter(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
-    return orphans.agg(F.lit(table).alias("table"), F.lit(f"foreign_key:{fk}").alias("rule"), F.count(F.lit(1)).alias("violations"))
+    used = child.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_k"))
+    violations = F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("violations")
+    return used.join(keys, fk, "left_anti").agg(F.lit(table).alias("table"), F.lit(f"foreign_key:{fk}").alias("rule"), violations)
 
 
 def _not_null_rules(df: DataFrame, skip: tuple[str, ...] = ()) -> dict[str, F.Column]:
