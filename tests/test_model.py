@@ -102,6 +102,17 @@ def test_stratified_split_counts(spark):
     assert sorted(split.collect()) == sorted(again.collect())
 
 
+def test_split_leaves_rows_in_place_and_divides_repeated_keys(spark, tmp_path):
+    _labelled(spark).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert M.stratified_split(stored).inputFiles() == stored.inputFiles()
+    for keys in ([7] * 10, [None] * 10, [1, 1, 1, 2, 2, 2, 3, 3, None, None]):
+        rows = spark.createDataFrame([(k, [float(i)], 0) for i, k in enumerate(keys)], "record_id long, features array<double>, label int")
+        split = M.stratified_split(rows, 0.3).collect()
+        assert sorted(r.set for r in split) == ["test"] * 3 + ["train"] * 7
+        assert {r.features[0] for r in split} == set(range(10))
+
+
 def test_stratified_folds_balanced(spark):
     folds = M.stratified_folds(_labelled(spark), 5, 42)
     for label in (0, 1):

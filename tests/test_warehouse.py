@@ -102,6 +102,29 @@ def test_report_fact_is_not_sorted_or_stored(staging):
     assert "Sort" not in plan and "ExternalRDD" not in plan and "operation_sk" not in plan
 
 
+def test_products_are_joined_without_a_shuffle(spark, star, monkeypatch):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        joined = W.star_join(star.fact, star.products, star.failure_types, star.conditions, star.calendar)
+        assert "SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(W, "BROADCAST_PRODUCTS", 0)
+        large = W.star_join(star.fact, star.products, star.failure_types, star.conditions, star.calendar)
+        assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+        assert sorted(large.collect()) == sorted(joined.collect())
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_repeats_are_compared_after_rows_are_dealt_out(spark):
+    rows = spark.createDataFrame([(1, 0.0), (1, -0.0), (1, None), (1, None), (2, 0.0)], "id long, x double")
+    distinct = clean.drop_duplicates(rows)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert distinct.count() == 3
+
+
 def test_star_join_and_constraints(staging, star):
     joined = W.star_join(star.fact, star.products, star.failure_types, star.conditions, star.calendar)
     row = joined.where("operation_sk = 2").first()
