@@ -142,6 +142,13 @@ def test_smote_laws(spark):
         assert on_segment
 
 
+def test_smote_joins_before_it_multiplies_rows(spark):
+    made = M.smote(_labelled(spark), 5, 42).filter("synthetic")
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is printed from its end to its start.
+    assert plan.index("Generate explode(sequence(") < plan.index("Join")
+
+
 def test_scaler_population_std(spark):
     df = spark.createDataFrame([(1, [1.0] * 8, 0), (2, [3.0] * 7 + [1.0], 1)], "record_id long, features array<double>, label int")
     scaled = M.standardize(M.fit_scaler(df), df).orderBy("record_id").collect()
