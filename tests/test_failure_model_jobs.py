@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from plantline.operators import model as M
 from plantline.plans import failure_model as jobs
+from plantline.plans.failure_warehouse import staged
 
 
 def test_saved_model_is_reused(spark, sf001, monkeypatch):
@@ -32,3 +33,8 @@ def test_validation_rows_leave_no_trace_in_the_fit(spark, sf001):
     held = M.stratified_split(sets.train, jobs.VALIDATION_FRACTION, jobs.SEED + 1).where("set = 'test'").count()
     assert counts[True] == held
     assert counts[False] < sets.oversampled.count() - held  # synthetic rows made from them are gone too
+
+
+def test_cleaned_readings_are_stored_without_derived_columns(spark, sf001):
+    rows = staged(spark, sf001)
+    assert "power_w" in rows.columns and "power_w" not in spark.read.parquet(*rows.inputFiles()).columns
