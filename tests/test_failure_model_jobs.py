@@ -38,3 +38,7 @@ def test_validation_rows_leave_no_trace_in_the_fit(spark, sf001):
 def test_cleaned_readings_are_stored_without_derived_columns(spark, sf001):
     rows = staged(spark, sf001)
     assert "power_w" in rows.columns and "power_w" not in spark.read.parquet(*rows.inputFiles()).columns
+
+
+def test_split_reads_cleaned_rows_where_they_are(spark, sf001):
+    assert set(staged(spark, sf001).inputFiles()) <= set(jobs.stratified_split(spark, sf001).inputFiles())
