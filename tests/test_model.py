@@ -15,6 +15,7 @@ from plantline.operators import metrics as K
 from plantline.operators import model as M
 from plantline.operators import neighbours
 from plantline.operators.neighbours import nearest_neighbours
+from plantline.plans import failure_model as P
 
 
 def _points(n: int, seed: int) -> list[tuple[int, list[float]]]:
@@ -149,6 +150,28 @@ def test_smote_joins_before_it_multiplies_rows(spark):
     assert plan.index("Generate explode(sequence(") < plan.index("Join")
 
 
+def test_fitting_rows_are_chosen_without_joining_rows(spark):
+    split = spark.range(200).select(
+        F.col("id").alias("record_id"), F.array(F.col("id").cast("double")).alias("features"), (F.col("id") % 4 == 0).cast("int").alias("label"), F.lit("train").alias("set")
+    )
+    made = spark.range(0, 196, 4).select(
+        F.lit(None).cast("long").alias("record_id"), F.array(-F.col("id") - 1.0).alias("features"), F.lit(1).alias("label"), F.lit("train").alias("set"), F.array("id", F.col("id") + 4).alias("made_from")
+    )
+    both = split.withColumn("made_from", F.lit(None).cast("array<long>")).unionByName(made)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        fitting = P.fitting_rows(P.PreparedSets("", split, made, both))
+        assert "SortMergeJoin" not in fitting._jdf.queryExecution().executedPlan().toString()
+        rows = [(r.features[0], r.label, r.is_validation) for r in fitting.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    held = {x for x, _, is_held in rows if is_held}
+    assert [sum(is_held and label == y for _, label, is_held in rows) for y in (0, 1)] == [15, 5]
+    assert {x for x, _, _ in rows if x >= 0} == set(range(200))
+    assert sorted(-x - 1 for x, _, _ in rows if x < 0) == [x for x in range(0, 196, 4) if not held & {x, x + 4}]
+
+
 def test_scaler_population_std(spark):
     df = spark.createDataFrame([(1, [1.0] * 8, 0), (2, [3.0] * 7 + [1.0], 1)], "record_id long, features array<double>, label int")
     scaled = M.standardize(M.fit_scaler(df), df).orderBy("record_id").collect()
