@@ -74,6 +74,21 @@ def test_held_rows_end_the_fit_and_take_no_part_in_it(spark):
     assert loss <= np.mean([2 * np.log1p(np.exp(-2 * (2 * r.label - 1) * r.margin)) for r in first])
 
 
+def test_sums_and_nodes_of_a_level_equal_those_of_single_rows():
+    rng = np.random.default_rng(3)
+    features, cuts = [np.array([2]), np.array([0, 1])], [np.array([11]), np.array([20, B.BINS])]
+    for inputs in (3, 4):
+        bins, weight = rng.integers(0, B.BINS, (inputs, 500)).astype(np.uint8), rng.integers(0, 9, 500).astype(float)
+        block = B.Block(1, False, bins, np.ones(500, np.int8), np.zeros(500, np.float32), weight)
+        node = block.nodes(B.Tree(features, cuts))
+        want = [2 if x[2] > 11 else int(x[0] > 20) for x in bins.T.tolist()]
+        assert node.tolist() == want and node.itemsize == 1
+        sums = np.zeros((inputs, 4, B.BINS))
+        for x, k, w in zip(bins.T, want, weight):
+            sums[np.arange(inputs), k, x] += w
+        assert (B._bin_sums(block, node, 4) == sums.ravel()).all()
+
+
 def test_tasks_hold_a_bounded_number_of_rows():
     assert B._tasks(500, 12) == 1
     assert all(n / B._tasks(n, 12) <= B.TASK_ROWS for n in (10**6, 10**8, 10**9))
